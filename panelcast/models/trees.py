@@ -279,7 +279,7 @@ def boosting_grid_search(train_with_folds: DataFrame, features: list[str], setti
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Node table of every tree stage of a saved pipeline: one row per node
     with the stage folder, split feature, gain and row count."""
-    nodes = spark.read.parquet(f"{model_path}/pipeline/stages/*DecisionTreeRegressionModel*/data")
+    nodes = spark.read.parquet(f"{model_path}/pipeline/stages/*_DecisionTreeRegress*/data")
     return nodes.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"stages/(\d+)_", 1).cast("int").alias("stage"),
         "id", "leftChild", "rightChild", "gain", "rawCount",

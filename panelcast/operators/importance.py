@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from panelcast.functions.huber import huber
 from panelcast.operators.ranking import rank_by_sort
 
-BY_MODEL = Window.partitionBy("model")
+
+def by_model() -> Window:
+    return Window.partitionBy("model")
 
 
 def matrix_to_long(matrix: DataFrame, key: str | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def merge_importance(store: DataFrame, delivered: DataFrame, replace: bool = Fal
 def importance_share(df: DataFrame) -> DataFrame:
     """``100 * |v| / sum |v|`` per model; null for a model whose sum is 0."""
     a = F.abs(F.col("importance"))
-    total = F.sum(a).over(BY_MODEL)
+    total = F.sum(a).over(by_model())
     return df.withColumn("share", F.try_divide(F.lit(100.0) * a, F.nullif(total, F.lit(0.0))))
 
 
@@ -92,8 +94,8 @@ def importance_zscore(df: DataFrame) -> DataFrame:
     """Per model, z-score of ``|v|`` with the sample deviation; null when the
     deviation is 0 or undefined."""
     a = F.abs(F.col("importance"))
-    dev = F.stddev_samp(a).over(BY_MODEL)
-    return df.withColumn("z", F.try_divide(a - F.avg(a).over(BY_MODEL), F.nullif(dev, F.lit(0.0))))
+    dev = F.stddev_samp(a).over(by_model())
+    return df.withColumn("z", F.try_divide(a - F.avg(a).over(by_model()), F.nullif(dev, F.lit(0.0))))
 
 
 def huber_importance(df: DataFrame, xi: float) -> DataFrame:

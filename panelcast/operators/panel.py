@@ -24,7 +24,10 @@ EXTRA_FEATURES = ("size", "volume", "amount")
 THREE_FACTORS = ("size", "bm_factor", "mom6m_factor")
 MIN_HISTORY = 9
 
-BY_ID = Window.partitionBy("id")
+
+def by_id() -> Window:
+    """Window over one entity's rows."""
+    return Window.partitionBy("id")
 
 
 def end_date_filter(panel: DataFrame, end_date: str) -> DataFrame:
@@ -34,7 +37,7 @@ def end_date_filter(panel: DataFrame, end_date: str) -> DataFrame:
 
 def next_return_label(panel: DataFrame, source: str = "ret_c2c", label: str = "ret_next") -> DataFrame:
     """``label`` = ``source`` on the entity's next row by date, whatever the gap."""
-    return panel.withColumn(label, F.lead(source).over(BY_ID.orderBy("date")))
+    return panel.withColumn(label, F.lead(source).over(by_id().orderBy("date")))
 
 
 def macro_join(panel: DataFrame, macros: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def rebalance_train(train: DataFrame, t: int, tie_columns: Sequence[str] = (),
     entity with ``T mod n = 0`` vanishes. ``rebalance=False`` keeps every
     row of each kept entity once.
     """
-    n = F.count(F.lit(1)).over(BY_ID)
+    n = F.count(F.lit(1)).over(by_id())
     df = train.withColumn("_n", n).where(F.col("_n") >= min_history)
     if not rebalance:
         return df.drop("_n").withColumn("copy_no", F.lit(1))
@@ -114,7 +117,7 @@ def rebalance_train(train: DataFrame, t: int, tie_columns: Sequence[str] = (),
     order = [F.col("date").asc()] + [F.col(c).asc_nulls_first() for c in tie_columns]
     df = (
         df.withColumn("_r", cols["r"]).withColumn("_kept", cols["kept"])
-        .withColumn("_rn", F.row_number().over(BY_ID.orderBy(*order)))
+        .withColumn("_rn", F.row_number().over(by_id().orderBy(*order)))
         .where(F.col("_rn") <= F.col("_kept"))
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_r").cast("int"))))
     )

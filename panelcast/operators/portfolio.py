@@ -60,18 +60,20 @@ def leg_union(returns: DataFrame) -> DataFrame:
     ).select("model", "type", "date", "leg_return")
 
 
-CURVE = Window.partitionBy("model", "type").orderBy("date")
-RUNNING = CURVE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def running() -> Window:
+    """A curve's dates up to and including the current one."""
+    return Window.partitionBy("model", "type").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
 
 
 def net_value(legs: DataFrame) -> DataFrame:
     """Running product of ``1 + leg_return`` by date, with no opening 1.0."""
-    return legs.withColumn("net_value", F.product(F.lit(1.0) + F.col("leg_return")).over(RUNNING))
+    return legs.withColumn("net_value", F.product(F.lit(1.0) + F.col("leg_return")).over(running()))
 
 
 def drawdown(curves: DataFrame) -> DataFrame:
     """``(peak - value) / peak`` with the running peak; null when the peak is 0."""
-    peak = F.max("net_value").over(RUNNING)
+    peak = F.max("net_value").over(running())
     return curves.withColumn(
         "drawdown", F.try_divide(peak - F.col("net_value"), F.nullif(peak, F.lit(0.0)))
     )

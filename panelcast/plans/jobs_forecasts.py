@@ -14,6 +14,7 @@ from panelcast.operators import portfolio as pf
 from panelcast.plans.common import raw_clean_panel, run_stores, table
 from panelcast.plans.evaluate import aligned_forecasts, drawdown_rows, evaluate_forecasts as evaluate_plan
 from panelcast.plans.evaluate import run_backtest
+from panelcast.plans.jobs_panel import CLEAN_PANEL_SQL
 from panelcast.session import ensure_checkpoint_dir, new_run_dir
 from panelcast.sources import stores as io
 from panelcast.sources.forecasts import forecast_set, read_importance_matrix
@@ -173,3 +174,78 @@ def net_value_report(spark: SparkSession, data_dir: str, split_date: str = "2020
                      models: list[str] | None = None) -> DataFrame:
     """Chart data: (date, type) after the split with a column per model."""
     return io.curve_wide_view(_stored_curves(spark, data_dir), models, after=split_date)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# Outside forecasts aligned with the clean panel, then the backtest, stated
+# over the delivered tables.
+
+_CLEAN = CLEAN_PANEL_SQL
+
+FORECAST_STAGES_SQL = f"""WITH {_CLEAN},
+keyed AS (
+  SELECT model, stock,
+         make_date(CAST(trim(CAST(year AS VARCHAR)) AS INTEGER), CAST(trim(month) AS INTEGER),
+                   CAST(trim(day) AS INTEGER)) AS date,
+         CASE WHEN isnan(pred) THEN NULL ELSE pred END AS pred
+  FROM ext_forecasts WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL),
+mean AS (SELECT model, stock, date, avg(pred) AS pred FROM keyed GROUP BY model, stock, date),
+mapped AS (SELECT m.model, m.stock, i.id, m.date, m.pred FROM mean m LEFT JOIN id_map i ON i.source_id = m.stock),
+aligned AS (SELECT a.*, c.ret_c2c, c.size FROM mapped a LEFT JOIN clean c ON a.id = c.id AND a.date = c.date),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY model, date) AS n,
+         row_number() OVER (PARTITION BY model, date ORDER BY pred ASC NULLS LAST, id ASC NULLS LAST, stock) AS rn
+  FROM aligned),
+weights AS (
+  SELECT *,
+         CASE WHEN floor(0.1 * n) > 20 THEN CASE WHEN rn > n - floor(0.1 * n) THEN 1.0 / floor(0.1 * n) ELSE 0.0 END
+              ELSE 1.0 / n END AS long_weight,
+         CASE WHEN floor(0.1 * n) > 20 AND rn <= floor(0.1 * n) THEN -1.0 / floor(0.1 * n) ELSE 0.0 END AS short_weight
+  FROM ranked),
+legs AS (
+  SELECT model, date, coalesce(sum(long_weight * ret_c2c), 0.0) AS long_return,
+         coalesce(sum(short_weight * ret_c2c), 0.0) AS short_return
+  FROM weights GROUP BY model, date),
+stacked AS (
+  SELECT model, 'long' AS type, date, long_return AS leg_return FROM legs
+  UNION ALL SELECT model, 'short' AS type, date, short_return AS leg_return FROM legs),
+curves AS (
+  SELECT *, product(1.0 + leg_return) OVER (PARTITION BY model, type ORDER BY date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS net_value FROM stacked),
+drawdowns AS (
+  SELECT *, (max(net_value) OVER w - net_value) / nullif(max(net_value) OVER w, 0.0) AS drawdown
+  FROM curves WINDOW w AS (PARTITION BY model, type ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+FORECAST_KEYS_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, date, pred FROM keyed"
+FORECAST_MEAN_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, date, pred FROM mean"
+ID_MAPPING_JOIN_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, id, date, pred FROM mapped"
+FORECAST_ACTUAL_JOIN_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, id, date, pred, ret_c2c, size FROM aligned"
+R2_OOS_SQL = FORECAST_STAGES_SQL + """SELECT model,
+  1.0 - sum(CASE WHEN ret_c2c IS NOT NULL AND pred IS NOT NULL THEN (ret_c2c - pred) ^ 2 END)
+        / nullif(sum(ret_c2c ^ 2), 0.0) AS r2_oos
+FROM aligned GROUP BY model"""
+EVALUATE_FORECASTS_SQL = R2_OOS_SQL
+METRIC_SINK_SQL = R2_OOS_SQL
+FORECAST_ERROR_SQL = FORECAST_STAGES_SQL + """SELECT model, count(*) AS n, avg((ret_c2c - pred) ^ 2) AS mse,
+  sqrt(avg((ret_c2c - pred) ^ 2)) AS rmse
+FROM aligned WHERE ret_c2c IS NOT NULL AND pred IS NOT NULL GROUP BY model"""
+PORTFOLIO_WEIGHTS_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, date, long_weight, short_weight FROM weights"
+LEG_RETURNS_SQL = FORECAST_STAGES_SQL + "SELECT model, date, long_return, short_return FROM legs"
+LEG_UNION_SQL = FORECAST_STAGES_SQL + "SELECT model, type, date, leg_return FROM stacked"
+NET_VALUE_SQL = FORECAST_STAGES_SQL + "SELECT model, type, date, net_value FROM curves"
+BACKTEST_SQL = NET_VALUE_SQL
+DRAWDOWN_SQL = FORECAST_STAGES_SQL + "SELECT model, type, date, drawdown FROM drawdowns"
+MAX_DRAWDOWN_SQL = FORECAST_STAGES_SQL + \
+    "SELECT model, type, max(drawdown) AS max_drawdown FROM drawdowns GROUP BY model, type"
+FORECAST_DIR_SCAN_SQL = "SELECT model, stock, year, month, day, pred FROM ext_forecasts WHERE model = 'attn_base'"
+STORED_CURVES_SQL = "SELECT model, type, CAST(date AS DATE) AS date, net_value FROM curve_store"
+NET_VALUE_SINK_SQL = STORED_CURVES_SQL
+NET_VALUE_UPSERT_SQL = FORECAST_STAGES_SQL + """SELECT model, type, CAST(date AS DATE) AS date, net_value
+FROM curve_store WHERE model NOT IN (SELECT DISTINCT model FROM curves)
+UNION ALL SELECT model, type, date, net_value FROM curves"""
+NET_VALUE_REPORT_SQL = """SELECT CAST(date AS DATE) AS date, type,
+  max(CASE WHEN model = 'LGB' THEN net_value END) AS LGB,
+  max(CASE WHEN model = 'OLS' THEN net_value END) AS OLS,
+  max(CASE WHEN model = 'attn_base' THEN net_value END) AS attn_base
+FROM curve_store WHERE CAST(date AS DATE) > DATE '2020-03-31' GROUP BY 1, 2"""
