@@ -42,6 +42,10 @@ from panelcast.session import ensure_checkpoint_dir
 MAX_DEPTH = 30
 SEED = 42
 CHECKPOINT_EVERY = 10
+# Deep trees: keep each row's node id cached (checkpointed every 10 levels)
+# instead of sending the trees to the rows at every level, and give the
+# per-level split statistics more room so fewer passes are needed.
+DEEP_TREE_OPTIONS = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 
 # Forest ---------------------------------------------------------------------
@@ -58,7 +62,9 @@ def random_forest(train: DataFrame, features: list[str], label: str = "ret_next"
     vec = assembler(features)
     rf = RandomForestRegressor(featuresCol=VECTOR, labelCol=label, predictionCol=PRED, numTrees=num_trees,
                                maxDepth=min(max_depth, MAX_DEPTH), minInstancesPerNode=max(1, math.ceil(min_split / 2)),
-                               featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed)
+                               featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed,
+                               **DEEP_TREE_OPTIONS)
+    ensure_checkpoint_dir(train.sparkSession)
     model = rf.fit(vec.transform(train))
     importance = dict(zip(features, (float(v) for v in model.featureImportances.toArray())))
     fitted = FittedModel(name, list(features), PipelineModel(stages=[vec, model]), importance,
@@ -91,7 +97,8 @@ def forest_grid_search(train_with_folds: DataFrame, features: list[str], label:
     then a refit of the best settings on all rows."""
     vec = assembler(features)
     rf = RandomForestRegressor(featuresCol=VECTOR, labelCol=label, predictionCol=PRED,
-                               featureSubsetStrategy="all", bootstrap=True, seed=seed)
+                               featureSubsetStrategy="all", bootstrap=True, seed=seed, **DEEP_TREE_OPTIONS)
+    ensure_checkpoint_dir(train_with_folds.sparkSession)
     grid = (ParamGridBuilder()
             .addGrid(rf.numTrees, list(trees))
             .addGrid(rf.maxDepth, [MAX_DEPTH if d is None else min(d, MAX_DEPTH) for d in depths])
