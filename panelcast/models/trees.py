@@ -19,6 +19,7 @@ approximated by a depth limit.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections import Counter
@@ -39,6 +40,8 @@ from pyspark.sql import functions as F
 from panelcast.models.base import PRED, VECTOR, FittedModel, assembler, quote
 from panelcast.session import ensure_checkpoint_dir
 
+LOG = logging.getLogger("panelcast.models")
+
 MAX_DEPTH = 30
 SEED = 42
 CHECKPOINT_EVERY = 10
@@ -71,6 +74,7 @@ def random_forest(train: DataFrame, features: list[str], label: str = "ret_next"
                          {"num_trees": num_trees, "max_depth": max_depth, "min_split": min_split})
     if test is not None:
         fitted.info["test_mse"] = squared_error(fitted.predict(test), label)
+        LOG.info("%s test mean squared error: %.10g", name, fitted.info["test_mse"])
     return fitted
 
 
@@ -92,7 +96,7 @@ def contiguous_folds(ordered: DataFrame, k: int = 3, position: str = "position")
 
 def forest_grid_search(train_with_folds: DataFrame, features: list[str], label: str = "ret_next",
                        name: str = "RF_grid", trees=(100, 200, 300), depths=(None, 5, 10, 20),
-                       min_splits=(2, 5, 10), seed: int = SEED, parallelism: int = 4) -> FittedModel:
+                       min_splits=(2, 5, 10), seed: int = SEED, parallelism: int = 8) -> FittedModel:
     """Three-fold search by MSE over the grid with the given fold column,
     then a refit of the best settings on all rows."""
     vec = assembler(features)

@@ -128,8 +128,8 @@ HUBER_TRANSFORM_SQL = """SELECT model, feature,
 FROM importance_store"""
 IMPORTANCE_CSV_SINK_SQL = """WITH s AS (SELECT model, feature, CAST(importance AS DOUBLE) AS v FROM importance_store)
 SELECT feature,
-  printf('%.6f', round(coalesce(max(CASE WHEN model = 'LGB' THEN v END), 0.0), 6) + 0.0) AS LGB,
-  printf('%.6f', round(coalesce(max(CASE WHEN model = 'Lasso' THEN v END), 0.0), 6) + 0.0) AS Lasso,
   printf('%.6f', round(coalesce(max(CASE WHEN model = 'OLS' THEN v END), 0.0), 6) + 0.0) AS OLS,
-  printf('%.6f', round(coalesce(max(CASE WHEN model = 'attn_base' THEN v END), 0.0), 6) + 0.0) AS attn_base
+  printf('%.6f', round(coalesce(max(CASE WHEN model = 'Lasso' THEN v END), 0.0), 6) + 0.0) AS Lasso,
+  printf('%.6f', round(coalesce(max(CASE WHEN model = 'attn_base' THEN v END), 0.0), 6) + 0.0) AS attn_base,
+  printf('%.6f', round(coalesce(max(CASE WHEN model = 'LGB' THEN v END), 0.0), 6) + 0.0) AS LGB
 FROM s GROUP BY feature"""

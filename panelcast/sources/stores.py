@@ -102,13 +102,23 @@ def read_curves(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, CURVE_SCHEMA)
 
 
+def models_in_order(df: DataFrame) -> list[str]:
+    """Model names in the order they first appear in a stored table (its
+    files in path order, rows in file order); one name per model reaches
+    the driver."""
+    pos = df.select("model", F.monotonically_increasing_id().alias("_pos"))
+    firsts = pos.groupBy("model").agg(F.min("_pos").alias("_pos")).collect()
+    return [r["model"] for r in sorted(firsts, key=lambda r: r["_pos"])]
+
+
 def curve_wide_view(curves: DataFrame, models: list[str] | None = None,
                     after: str | None = None) -> DataFrame:
-    """One row per (date, type) present for any model, a column per model."""
+    """One row per (date, type) present for any model, a column per model
+    (in order of first appearance unless given)."""
+    if models is None:
+        models = models_in_order(curves)
     if after is not None:
         curves = curves.where(F.col("date") > F.lit(after).cast("date"))
-    if models is None:
-        models = sorted(r[0] for r in curves.select("model").distinct().collect())
     return (curves.groupBy("date", "type").pivot("model", list(models))
             .agg(F.first("net_value", ignorenulls=True)))
 
@@ -138,8 +148,9 @@ def six_decimals(c):
 
 
 def importance_text_matrix(long: DataFrame, models: list[str] | None = None) -> DataFrame:
-    """Feature-by-model text matrix, six decimals, 0 where a model lacks a feature."""
-    wide = wide_matrix(long, models=models, fill=0.0)
+    """Feature-by-model text matrix, six decimals, 0 where a model lacks a
+    feature; models in order of first appearance unless given."""
+    wide = wide_matrix(long, models=models or models_in_order(long), fill=0.0)
     cols = [c for c in wide.columns if c != "feature"]
     return wide.select("feature", *[six_decimals(F.col(c)).alias(c) for c in cols])
 
