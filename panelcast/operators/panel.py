@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.cleaning import fill_non_finite, is_bad, sanitize, sanitize_scaled
+from panelcast.functions.cleaning import is_bad, sanitize
 from panelcast.operators.ranking import row_number_by_sort
 from panelcast.session import broadcast_if_small, scalar
 
@@ -207,7 +207,7 @@ def design_matrix(prepared: DataFrame, features: Sequence[str], label: str = "re
 
 __all__ = [
     "TEST", "TRAIN", "THREE_FACTORS", "design_matrix", "end_date_filter", "feature_names",
-    "fill_non_finite", "finite_check", "finite_counts", "history_counts", "history_repeats",
+    "finite_check", "finite_counts", "history_counts", "history_repeats",
     "macro_join", "next_return_label", "panel_order", "period_count", "rebalance_train",
-    "sanitize_rows", "sanitize_scaled", "scaling_stats", "standardize", "time_split",
+    "sanitize_rows", "scaling_stats", "standardize", "time_split",
 ]

@@ -176,7 +176,7 @@ def net_value_report(spark: SparkSession, data_dir: str, split_date: str = "2020
     return io.curve_wide_view(_stored_curves(spark, data_dir), models, after=split_date)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results in SQL (DuckDB) ------------------------------------------
 # Outside forecasts aligned with the clean panel, then the backtest, stated
 # over the delivered tables.
 

@@ -85,7 +85,7 @@ def importance_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(out)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results in SQL (DuckDB) ------------------------------------------
 # Store and delivered matrix merged, then shares, overall scores and ranks.
 
 IMPORTANCE_STAGES_SQL = """WITH

@@ -7,7 +7,6 @@ write do so under a fresh folder of the session's output root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from panelcast.operators import panel as ops
@@ -139,7 +138,7 @@ def prepared_panel_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results in SQL (DuckDB) ------------------------------------------
 # The same results stated declaratively over the delivered tables, used by the
 # tests to check the Spark jobs. Views are named after the tables.
 

@@ -50,6 +50,6 @@ def assert_same(spark_df, con, sql: str, digits: int = 7) -> None:
     assert sorted(want_cols) == sorted(c.lower() for c in cols), (want_cols, cols)
     order = [want_cols.index(c.lower()) for c in cols]
     want = normalized([tuple(r[i] for i in order) for r in rel.fetchall()], digits)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     bad = [(a, b) for a, b in zip(got, want) if a != b]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.feather as feather
 import pytest
@@ -76,7 +75,3 @@ def test_forecast_set_must_exist(spark):
     assert forecast_set(raw, "a").count() == 1
     with pytest.raises(NoForecastSet):
         forecast_set(raw, "b")
-
-
-def test_numpy_available_for_drivers():
-    assert np.isfinite(np.float64(1.0))

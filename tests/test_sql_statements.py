@@ -1,5 +1,5 @@
-"""Each named job against its reference SQL, on the smallest scale and on the
-tables with nulls, repeats and repeated keys."""
+"""Each named job against the SQL statement of its result, on the smallest
+scale and on the tables with nulls, repeats and repeated keys."""
 
 import pytest
 
@@ -65,6 +65,6 @@ PAIRS = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference(spark, root, scale, job, sql):
+def test_job_matches_sql(spark, root, scale, job, sql):
     data_dir = f"{root}/{scale}"
     assert_same(job(spark, data_dir), duck(data_dir), sql)
