@@ -55,14 +55,15 @@ def id_mapping_join(forecasts: DataFrame, id_map: DataFrame, code: str = "stock"
 def forecast_actual_join(mapped: DataFrame, panel: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Left join of mapped forecasts to panel rows on (id, date).
 
-    Forecasts without an id cannot match; they skip the join instead of
-    being hashed to a single null-key partition, and get null panel columns.
+    Forecasts without an id cannot match and get null panel columns. Their
+    join key is a hash of the forecast's own key instead of null, so they
+    spread over the shuffle rather than all landing in the one partition of
+    the null key; the ``id IS NOT NULL`` term of the join condition keeps
+    them unmatched. One pass over the forecasts, no union.
     """
     keep = [c for c in (columns or panel.columns) if c not in ("id", "date")]
-    right = panel.select("id", "date", *keep)
-    with_id = mapped.where(F.col("id").isNotNull()).join(right, ["id", "date"], "left")
-    without = mapped.where(F.col("id").isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in keep]
-    )
-    cols = mapped.columns + keep
-    return with_id.select(cols).unionByName(without.select(cols))
+    right = panel.select(F.col("id").alias("_pid"), F.col("date").alias("_pdate"), *keep)
+    spread = F.coalesce(F.col("id"), -F.abs(F.xxhash64(*[F.col(c) for c in mapped.columns if c != "id"])) - 1)
+    left = mapped.withColumn("_jk", spread)
+    cond = (left["_jk"] == right["_pid"]) & (left["date"] == right["_pdate"]) & left["id"].isNotNull()
+    return left.join(right, cond, "left").select(*mapped.columns, *keep)

@@ -75,3 +75,30 @@ def test_forecast_set_must_exist(spark):
     assert forecast_set(raw, "a").count() == 1
     with pytest.raises(NoForecastSet):
         forecast_set(raw, "b")
+
+
+def test_macro_csv_and_bad_dates(spark, tmp_path):
+    from panelcast.sources.macro import MACRO_SERIES, read_macro_series
+
+    good = tmp_path / "macro.csv"
+    good.write_text("date," + ",".join(MACRO_SERIES) + "\n"
+                    + "2020-01-31," + ",".join(["0.5"] * len(MACRO_SERIES)) + "\n"
+                    + "2020-01-31," + ",".join(["NaN"] + ["1.5"] * (len(MACRO_SERIES) - 1)) + "\n")
+    rows = read_macro_series(spark, str(good), fmt="csv").collect()
+    assert [r.date for r in rows] == [dt.date(2020, 1, 31)] * 2
+    assert sorted((r.infl_factor is None) for r in rows) == [False, True]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("date," + ",".join(MACRO_SERIES) + "\n" + "Jan 2020," + ",".join(["0.5"] * len(MACRO_SERIES)) + "\n")
+    with pytest.raises(Exception):
+        read_macro_series(spark, str(bad), fmt="csv").collect()
+
+
+def test_importance_matrix_from_csv(spark, tmp_path):
+    from panelcast.sources.forecasts import read_importance_matrix
+
+    path = tmp_path / "imp.csv"
+    path.write_text(",m1,m2\n Size ,1.5,\nbm_factor,-2,0\n")
+    got = sorted((r.model, r.feature, r.importance) for r in read_importance_matrix(spark, str(path)).collect()
+                 if r.importance is not None)
+    assert got == [("m1", " Size ", 1.5), ("m1", "bm_factor", -2.0), ("m2", "bm_factor", 0.0)]
+    assert read_importance_matrix(spark, str(path)).count() == 4
