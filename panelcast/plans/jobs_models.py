@@ -91,6 +91,25 @@ def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+LINEAR_MODELS = ("OLS", "OLS3", "OLSH", "Lasso", "Enet", "PLS", "PLSH")
+
+
+def linear_model_importance(spark: SparkSession, data_dir: str, xi: float = PLSH_XI) -> DataFrame:
+    """Signed coefficients (no intercept) of every linear model in the line-up.
+
+    OLS3 reports its three factors only; PLS reports its ten-component
+    coefficients and PLSH the Huber-transformed two-component ones (so every
+    PLSH value is non-negative). Each fit is its own Spark job over the
+    prepared train rows; only the feature-sized coefficients are collected.
+    """
+    train, test, features = _data(spark, data_dir)
+    out = None
+    for name in LINEAR_MODELS:
+        f = fit_named(name, train, test, features, LABEL, xi=xi).importance_frame(spark)
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
 def model_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit OLS, save it twice under its name (the second save replaces the
     first), reload and score the test rows."""

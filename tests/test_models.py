@@ -134,6 +134,25 @@ def test_pls_huber_transforms_coefficients(panel):
         pls.pls_huber(train, features, xi=None)
 
 
+def test_linear_model_importance_covers_every_linear_model(spark, root, panel):
+    from panelcast.plans import jobs_models as jm
+
+    train, test, features, *_ = panel
+    got = jm.linear_model_importance(spark, f"{root}/sf0.01").toPandas()
+    per_model = got.groupby("model")["feature"].apply(list).to_dict()
+    assert set(per_model) == set(jm.LINEAR_MODELS)
+    assert sorted(per_model["OLS3"]) == sorted(["size", "bm_factor", "mom6m_factor"])
+    for name in ("OLS", "OLSH", "Lasso", "Enet", "PLS", "PLSH"):
+        assert sorted(per_model[name]) == sorted(features)
+    assert (got.loc[got.model == "PLSH", "importance"] >= 0).all()
+    ols = dict(zip(*got.loc[got.model == "OLS", ["feature", "importance"]].to_numpy().T))
+    want = linear.ols(train, features).importance
+    assert all(abs(ols[f] - want[f]) < 1e-9 for f in features)
+    two = pls.pls(train, features, n_components=2).importance
+    plsh = dict(zip(*got.loc[got.model == "PLSH", ["feature", "importance"]].to_numpy().T))
+    assert all(abs(plsh[f] - pls.huber_value(two[f], 1.0)) < 1e-9 for f in features)
+
+
 def test_saved_model_scores_the_same(spark, panel, tmp_path):
     train, test, features, *_ = panel
     m = linear.ols(train, features)
