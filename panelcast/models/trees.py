@@ -46,9 +46,13 @@ MAX_DEPTH = 30
 SEED = 42
 CHECKPOINT_EVERY = 10
 # Deep trees: keep each row's node id cached (checkpointed every 10 levels)
-# instead of sending the trees to the rows at every level, and give the
-# per-level split statistics more room so fewer passes are needed.
-DEEP_TREE_OPTIONS = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
+# instead of sending the trees to the rows at every level. Every training
+# partition ships one block of split statistics per pass (up to
+# ``maxMemoryInMB`` of them), so the default block size is kept and the rows
+# are spread over few partitions: ``FOREST_ROWS_PER_PARTITION`` rows each, at
+# least two and at most the session's default parallelism.
+DEEP_TREE_OPTIONS = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 256}
+FOREST_ROWS_PER_PARTITION = 10_000
 
 
 # Forest ---------------------------------------------------------------------
@@ -68,7 +72,7 @@ def random_forest(train: DataFrame, features: list[str], label: str = "ret_next"
                                featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed,
                                **DEEP_TREE_OPTIONS)
     ensure_checkpoint_dir(train.sparkSession)
-    model = rf.fit(vec.transform(train))
+    model = rf.fit(forest_input(vec.transform(train.select(*features, label))))
     importance = dict(zip(features, (float(v) for v in model.featureImportances.toArray())))
     fitted = FittedModel(name, list(features), PipelineModel(stages=[vec, model]), importance,
                          {"num_trees": num_trees, "max_depth": max_depth, "min_split": min_split})
@@ -78,6 +82,15 @@ def random_forest(train: DataFrame, features: list[str], label: str = "ret_next"
     return fitted
 
 
+def forest_input(rows: DataFrame) -> DataFrame:
+    """Rows spread over partitions sized for tree growing (see
+    ``FOREST_ROWS_PER_PARTITION``); counting them is one pass over the input."""
+    spark = rows.sparkSession
+    n = rows.count()
+    parts = max(2, min(spark.sparkContext.defaultParallelism, math.ceil(n / FOREST_ROWS_PER_PARTITION)))
+    return rows.repartition(parts)
+
+
 def squared_error(scored: DataFrame, label: str) -> float:
     row = scored.agg(F.avg((F.col(label) - F.col(PRED)) ** 2)).first()
     return float(row[0]) if row[0] is not None else float("nan")
@@ -111,7 +124,7 @@ def forest_grid_search(train_with_folds: DataFrame, features: list[str], label:
     cv = CrossValidator(estimator=Pipeline(stages=[vec, rf]), estimatorParamMaps=grid,
                         evaluator=RegressionEvaluator(labelCol=label, predictionCol=PRED, metricName="mse"),
                         foldCol="fold", parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(train_with_folds)
+    cv_model = cv.fit(forest_input(train_with_folds.select(*features, label, "fold")))
     best = int(np.argmin(cv_model.avgMetrics))
     chosen = {p.name: v for p, v in grid[best].items()}
     model = cv_model.bestModel
