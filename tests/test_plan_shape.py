@@ -31,3 +31,12 @@ def test_cross_section_ranking_uses_a_global_sort(spark, root):
     text = plan(portfolio_weights(jf._aligned(spark, f"{root}/sf0.001")))
     assert "Window" not in text.split("Scan ExistingRDD")[0] or "rangepartitioning" in text
     assert "row_number" not in text
+
+
+def test_forest_rows_are_spread_by_count(spark):
+    from panelcast.models import trees
+
+    cap = spark.sparkContext.defaultParallelism
+    for n, want in [(500, 2), (25_000, min(3, cap)), (1_000_000, cap)]:
+        rows = spark.range(n).withColumnRenamed("id", "x")
+        assert trees.forest_input(rows).rdd.getNumPartitions() == max(2, want)
