@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms that occur more often in toxic examples than chance allows span a TF-IDF
-space; document frequencies are counted over the whole corpus. A document is
+Terms that occur more often in toxic examples than chance allows, by the
+log-likelihood ratio and given the number of terms tried, span a TF-IDF space; document frequencies are counted over the whole corpus. A document is
 compared by exact cosine with every labelled example. An inverted index holds
 each term's examples in blocks together with the block's largest weight, which
 bounds the cosine of all its examples, so blocks that cannot reach the nearest
@@ -26,7 +26,7 @@ from panelcast.llm.store import saved
 from panelcast.llm.words import BARE, Words, slices
 
 _BLOCK = 256
-_PRIOR_WEIGHT = 0.1
+_PRIOR_WEIGHT = 1.0
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,17 +174,21 @@ def fit_toxicity(
     n, toxic = different.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     terms = np.empty(0, np.uint64)
     if 0 < toxic < n:
-        a, m = F.col("toxic").cast("double"), F.col("docs").cast("double")
-        surplus = a * n - m * toxic
-        chi = n * surplus * surplus / (m * (n - m) * float(toxic) * float(n - toxic))
-        chosen = (
+        a, m, p = F.col("toxic").cast("double"), F.col("docs").cast("double"), toxic / n
+        part = lambda x, share: F.when(x > 0, x * F.log(x / (m * share))).otherwise(0.0)
+        counted = saved(
             different.select("toxic", F.explode("terms").alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
-            .where((F.col("docs") >= 3) & (F.col("docs") < n) & (surplus > 0))
-            .withColumn("chi", chi)
-            .where("chi > 20")
-            .orderBy(F.desc("chi"), "term")
+            .where(F.col("docs") >= 3),
+            "toxicity-terms",
+        )
+        chance = 2 * float(np.log(max(2, counted.count())))
+        chosen = (
+            counted.where(a > m * p)
+            .withColumn("surplus", 2 * (part(a, p) + part(m - a, 1 - p)))
+            .where(F.col("surplus") > chance)
+            .orderBy(F.desc("surplus"), "term")
             .limit(max_terms)
         )
         terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).view(np.uint64))
