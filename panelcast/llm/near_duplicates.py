@@ -75,9 +75,28 @@ def _sketch(width: int, size: int):
     return run
 
 
-def _full_sets(width: int):
+def _marks(nodes: DataFrame, count: int) -> tuple[np.ndarray, int]:
+    """A bit set that holds the hashed ids of ``nodes``, and its number of bits.
+
+    It has about eight bits per id and at most 32 MB, so it may pass ids that
+    are not in ``nodes``, more of them the larger the table.
+    """
+    bits = min(1 << 28, max(1 << 15, 1 << (8 * count).bit_length()))
+    place = F.pmod(F.xxhash64("node"), F.lit(bits))
+    parts = nodes.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place % (1 << 15)).alias("bits"))
+    marks = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        marks[row.part] = np.frombuffer(row.bits, np.uint8)
+    return marks.ravel(), bits
+
+
+def _full_sets(width: int, marks: np.ndarray):
+    """Shingle sets of the texts whose ``place`` is marked."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((marks[place >> 3] >> (place & 7) & 1).astype(bool)))
             for part in slices(batch, "text"):
                 values, bounds = Words(part.column("text")).shingles(width)
                 sets = [np.unique(values[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
@@ -266,12 +285,11 @@ def near_duplicates(
     )
     families = saved(_families(classes, percent, sketch_size, least), "families")
     members = families.select("node").union(families.select("pivot")).distinct()
-    sets = saved(
-        rows.join(members, rows["doc_id"] == members["node"], "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInArrow(_full_sets(width), "node long, shingles binary"),
-        "full-sets",
-    )
+    members = saved(members, "family-members")
+    marks, bits = _marks(members, members.count())
+    marked = rows.where("doc_id is not null").withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(bits)))
+    sets = marked.mapInArrow(_full_sets(width, marks), "node long, shingles binary")
+    sets = saved(sets.join(members, "node", "left_semi").dropDuplicates(["node"]), "full-sets")
     pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_set"))
     stars = saved(
         families.join(sets, "node")
