@@ -16,7 +16,7 @@ Sub-packages:
                 metrics, importance, distributed ranking)
 - ``models``    Spark ML estimators and the model registry
 - ``plans``     end-to-end jobs
-- ``streaming`` reserved; every job here is a batch job
+- ``llm``       preparing text corpora for language-model training
 """
 
 __version__ = "0.1.0"

@@ -63,8 +63,8 @@ def lasso(train: DataFrame, features: list[str], label: str = "ret_next", name:
 
 
 def label_deviation(train: DataFrame, label: str) -> float:
-    """The label's sample deviation, which MLlib divides its L2 term by."""
-    return float(train.agg(F.stddev_samp(label)).first()[0] or 0.0)
+    """The label's population deviation, which MLlib divides its L2 term by."""
+    return float(train.agg(F.stddev_pop(label)).first()[0] or 0.0)
 
 
 def elastic_net(train: DataFrame, features: list[str], label: str = "ret_next", name: str = "Enet",

@@ -50,7 +50,8 @@ CHECKPOINT_EVERY = 10
 # partition ships one block of split statistics per pass (up to
 # ``maxMemoryInMB`` of them), so the default block size is kept and the rows
 # are spread over few partitions: ``FOREST_ROWS_PER_PARTITION`` rows each, at
-# least two and at most the session's default parallelism.
+# least two. The number of partitions and each row's place follow from the data
+# alone, since the bootstrap draws depend on both.
 DEEP_TREE_OPTIONS = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 256}
 FOREST_ROWS_PER_PARTITION = 10_000
 
@@ -85,10 +86,9 @@ def random_forest(train: DataFrame, features: list[str], label: str = "ret_next"
 def forest_input(rows: DataFrame) -> DataFrame:
     """Rows spread over partitions sized for tree growing (see
     ``FOREST_ROWS_PER_PARTITION``); counting them is one pass over the input."""
-    spark = rows.sparkSession
-    n = rows.count()
-    parts = max(2, min(spark.sparkContext.defaultParallelism, math.ceil(n / FOREST_ROWS_PER_PARTITION)))
-    return rows.repartition(parts)
+    parts = max(2, math.ceil(rows.count() / FOREST_ROWS_PER_PARTITION))
+    key = F.xxhash64(*[F.col(quote(f.name)) for f in rows.schema.fields if f.name != VECTOR])
+    return rows.withColumn("_key", key).repartition(parts, "_key").sortWithinPartitions("_key").drop("_key")
 
 
 def squared_error(scored: DataFrame, label: str) -> float:

@@ -59,10 +59,17 @@ def merge_importance(store: DataFrame, delivered: DataFrame, replace: bool = Fal
     models = sorted(r[0] for r in combined.select("model").distinct().collect())
     if not models:
         return combined
-    wide = combined.groupBy("feature").pivot("model", models).agg(F.first("importance", ignorenulls=True))
-    wide = wide.fillna(0.0, subset=models)
-    long = wide.unpivot(["feature"], models, "model", "importance")
-    return long.select("model", "feature", F.coalesce("importance", F.lit(0.0)).alias("importance"))
+    wide = _pivoted(combined, "importance", models)
+    cells = [F.struct(F.lit(m).alias("model"), F.coalesce(f"m{i}", F.lit(0.0)).alias("importance"))
+             for i, m in enumerate(models)]
+    return wide.select("feature", F.explode(F.array(*cells)).alias("cell")).select(
+        "cell.model", "feature", "cell.importance")
+
+
+def _pivoted(long: DataFrame, value: str, models: Sequence[str]) -> DataFrame:
+    """One column ``m0, m1, ...`` per model, so that model names may hold dots."""
+    wide = long.groupBy("feature").pivot("model", list(models)).agg(F.first(value, ignorenulls=True))
+    return wide.toDF("feature", *[f"m{i}" for i in range(len(models))])
 
 
 def importance_share(df: DataFrame) -> DataFrame:
@@ -107,5 +114,5 @@ def wide_matrix(long: DataFrame, value: str = "importance", models: Sequence[str
     """Feature-by-model view of a long table."""
     if models is None:
         models = sorted(r[0] for r in long.select("model").distinct().collect())
-    wide = long.groupBy("feature").pivot("model", list(models)).agg(F.first(value, ignorenulls=True))
-    return wide.fillna(fill, subset=list(models)) if fill is not None else wide
+    wide = _pivoted(long, value, models)
+    return (wide.fillna(fill, subset=wide.columns[1:]) if fill is not None else wide).toDF("feature", *models)

@@ -152,7 +152,10 @@ def scaling_stats(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[flo
 
 def standardize(df: DataFrame, features: Sequence[str],
                 stats: dict[str, tuple[float, float]] | None = None) -> DataFrame:
-    """Z-score features with the population deviation; a constant feature becomes 0.
+    """Z-score features with the population deviation.
+
+    A feature that is constant where the statistics were taken is only shifted
+    by its value there, so it becomes 0 on those rows.
 
     ``stats`` defaults to the statistics of ``df`` itself (the recipe fits
     them on train and test rows together; pass train-only statistics to
@@ -167,7 +170,9 @@ def standardize(df: DataFrame, features: Sequence[str],
             continue
         mean, dev = stats[c]
         if mean is None or dev is None or dev == 0.0:
-            expr = F.when(F.col(c).isNotNull(), F.lit(0.0))
+            shift = F.col(c) - F.lit(0.0 if mean is None else mean)
+            same = F.abs(shift) <= 1e-12 * F.greatest(F.lit(1.0), F.abs(F.col(c)))
+            expr = F.when(same, F.lit(0.0)).otherwise(shift)
         else:
             expr = (F.col(c) - F.lit(mean)) / F.lit(dev)
         out.append(expr.alias(c))

@@ -1,2 +1,2 @@
 """End-to-end jobs: panel preparation, model runs, forecast evaluation and
-the named jobs in :mod:`panelcast.plans.jobs`."""
+the named jobs in the ``jobs_*`` modules."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.plans.prepare import PanelConfig, PanelStages, panel_stages, write_prepared
 from panelcast.plans.stores import Stores
@@ -36,7 +37,8 @@ def prepared_panel(spark: SparkSession, data_dir: str,
     Within a session the table written for the same inputs and settings is
     reused instead of being rebuilt for every model.
     """
-    key = (id(spark), spark.sparkContext.applicationId, data_dir, config)
+    versions = tuple(_version(spark, table(data_dir, t)) for t in ("factor_panel", "macro_series"))
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, config, versions)
     if key in _PREPARED:
         path, features = _PREPARED[key]
         try:
@@ -51,6 +53,13 @@ def prepared_panel(spark: SparkSession, data_dir: str,
     return back, st.features
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    """Changes when a table's files do: their number, sizes and newest change."""
+    files = spark.read.parquet(path).select("_metadata.*").select(
+        "file_path", "file_size", "file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first())
+
+
 def _columns(features: list[str], config: PanelConfig) -> list[str]:
     return ["id", "date", "split", "copy_no", config.target] + list(features)
 

@@ -130,7 +130,13 @@ def three_factor_backtest(spark: SparkSession, data_dir: str, threshold: int = 2
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fit_and_predict(spark, data_dir, "RF")
+    """Test forecasts of the forest; its test mean squared error is written to
+    a table of its own."""
+    train, test, features = _data(spark, data_dir)
+    model = fit_named("RF", train, test, features, LABEL)
+    report = spark.createDataFrame([("RF", model.info["test_mse"])], "model string, test_mse double")
+    report.write.parquet(f"{new_run_dir(spark, 'random_forest')}/test_error")
+    return _predict(model, test)
 
 
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:

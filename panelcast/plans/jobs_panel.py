@@ -7,10 +7,13 @@ write do so under a fresh folder of the session's output root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
+from panelcast.functions.dates import to_calendar_date
 from panelcast.operators import panel as ops
 from panelcast.plans.common import prepared_panel, stages, table
+from panelcast.plans.prepare import PanelConfig
 from panelcast.session import new_run_dir
 from panelcast.sources.columnar import read_columnar
 from panelcast.sources.macro import MACRO_SERIES, parsed_dates, read_macro_series
@@ -31,7 +34,13 @@ def macro_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each macro row's date text and parsed date; bad text fails the job."""
+    """Each macro row's date text and parsed date.
+
+    Panel dates are read as well: text that is not a date, in either table,
+    fails the job.
+    """
+    panel = spark.read.parquet(table(data_dir, "factor_panel")).select("date")
+    panel.agg(F.max(to_calendar_date(F.col("date"), panel.schema["date"].dataType))).first()
     return parsed_dates(spark.read.parquet(table(data_dir, "macro_series")))
 
 
@@ -120,6 +129,12 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared
 
 
+def train_only_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared panel with scaling statistics from train rows only, so that
+    no test value reaches the training data."""
+    return prepared_panel(spark, data_dir, PanelConfig(scale_on_train_only=True))[0]
+
+
 def finite_check(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, features = prepared_panel(spark, data_dir)
     return ops.finite_check(prepared, features + ["ret_next"]).select("split", "column", "bad")

@@ -27,9 +27,13 @@ def read_macro_series(spark: SparkSession, path: str, fmt: str = "parquet",
 
     Repeated dates are kept, since a revised print must multiply the panel
     rows of its month when joined. A date that does not parse fails the job.
+    CSV columns are found by their header names, whatever their order.
     """
     if fmt == "csv":
-        raw = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        text = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+        if missing := [n for n in schema.names if n not in text.columns]:
+            raise ValueError(f"macro series lacks {missing}")
+        raw = text.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     else:
         raw = spark.read.parquet(path)
         if "date" not in raw.columns:

@@ -33,7 +33,8 @@ from panelcast.functions.dates import to_calendar_date
 
 KEY = ["id", "date"]
 BASE_COLUMNS = ["ret_c2c", "size", "volume", "amount"]
-# Factor columns of the delivered panel, in delivery order.
+# Factor columns that every delivery has, in delivery order. Further columns
+# whose names contain "factor" are kept as well.
 PANEL_FACTORS = [
     "bm_factor", "mom6m_factor", "mom12m_factor", "ep_factor", "roe_factor",
     "turnover_factor", "illiq_factor", "beta_factor", "vol_factor", "str_factor",
@@ -48,6 +49,11 @@ PANEL_SCHEMA = StructType(
 )
 
 
+def quoted(name: str) -> str:
+    """``name`` as a column reference, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 class SchemaMismatch(ValueError):
     pass
 
@@ -65,8 +71,11 @@ def validate_columns(found: StructType, declared: StructType, required: list[str
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, required: list[str],
-                  fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` keeping exactly the declared columns, cast to their types.
+                  fmt: str = "parquet", more_doubles: str | None = None) -> DataFrame:
+    """Read ``path`` keeping the declared columns, cast to their types.
+
+    A Parquet input also keeps, as doubles, every undeclared column whose name
+    contains ``more_doubles``.
 
     Parquet goes through Spark's reader (column pruning, filter pushdown);
     Feather and Arrow files go through the ``columnar`` source.
@@ -74,7 +83,9 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, required:
     if fmt == "parquet":
         found = spark.read.parquet(path)
         validate_columns(found.schema, schema, required)
-        return found.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        more = [c for c in found.columns if more_doubles and more_doubles in c and c not in schema.names]
+        return found.select(declared + [F.col(quoted(c)).cast("double").alias(c) for c in more])
     from panelcast.sources.columnar import read_columnar
 
     return read_columnar(spark, path, schema)
@@ -88,7 +99,7 @@ def read_panel(spark: SparkSession, path: str, schema: StructType = PANEL_SCHEMA
     row groups past it are skipped; conflicts are per key, so filtering by
     date first does not change which keys conflict.
     """
-    raw = read_declared(spark, path, schema, KEY, fmt)
+    raw = read_declared(spark, path, schema, KEY, fmt, more_doubles="factor")
     date_type = raw.schema["date"].dataType
     if end_date is not None:
         if isinstance(date_type, DateType):
@@ -98,7 +109,7 @@ def read_panel(spark: SparkSession, path: str, schema: StructType = PANEL_SCHEMA
             raw = raw.where(F.col("date") < F.lit(nxt.isoformat()).cast(date_type))
     cols = []
     for f in raw.schema.fields:
-        c = F.col(f.name)
+        c = F.col(quoted(f.name))
         if f.name == "date":
             c = to_calendar_date(c, f.dataType)
         elif isinstance(f.dataType, DoubleType):

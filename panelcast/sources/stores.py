@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from panelcast.operators.importance import wide_matrix
 from panelcast.sources.columnar import write_feather
+from panelcast.sources.panel import quoted
 
 METRICS_SCHEMA = StructType([StructField("model", StringType()), StructField("r2_oos", DoubleType())])
 CURVE_SCHEMA = StructType([
@@ -152,13 +153,16 @@ def importance_text_matrix(long: DataFrame, models: list[str] | None = None) ->
     feature; models in order of first appearance unless given."""
     wide = wide_matrix(long, models=models or models_in_order(long), fill=0.0)
     cols = [c for c in wide.columns if c != "feature"]
-    return wide.select("feature", *[six_decimals(F.col(c)).alias(c) for c in cols])
+    return wide.select("feature", *[six_decimals(F.col(quoted(c))).alias(c) for c in cols])
 
 
 def export_text_matrix(matrix: DataFrame, folder: str, order: list | None = None) -> None:
     """One CSV file with a header row (the matrix is feature-by-model sized)."""
-    out = matrix.orderBy(*order) if order else matrix
-    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(folder)
+    out = matrix.repartition(1)
+    out = out.sortWithinPartitions(*order) if order else out
+    writer = out.write.mode("errorifexists").option("header", True)
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer.options(**keep_spaces).csv(folder)
 
 
 # Predictions and the prepared panel ---------------------------------------

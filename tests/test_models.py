@@ -73,6 +73,18 @@ def test_elastic_net_optimality(panel):
     _kkt(x, y, m.info["intercept"], w, 0.1 * 0.5, 0.1 * 0.5)
 
 
+def test_elastic_net_optimality_with_a_strong_signal(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(30, 3))
+    y = x @ np.array([2.0, -1.0, 0.0]) + 0.1 * rng.normal(size=30)
+    rows = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "a double, b double, c double, ret_next double")
+    m = linear.elastic_net(rows, ["a", "b", "c"])
+    w = np.array([m.importance[c] for c in "abc"])
+    assert np.count_nonzero(w) >= 2
+    grad = x.T @ (y - m.info["intercept"] - x @ w) / len(y) - 0.05 * w
+    assert np.allclose(grad[w != 0], 0.05 * np.sign(w[w != 0]), atol=1e-6)
+
+
 def _huber_objective(x, y, c, w, s, eps=1.35, alpha=1e-4):
     z = np.abs((y - c - x @ w) / s)
     h = np.where(z <= eps, z * z, 2 * eps * z - eps * eps)

@@ -36,7 +36,14 @@ def test_cross_section_ranking_uses_a_global_sort(spark, root):
 def test_forest_rows_are_spread_by_count(spark):
     from panelcast.models import trees
 
-    cap = spark.sparkContext.defaultParallelism
-    for n, want in [(500, 2), (25_000, min(3, cap)), (1_000_000, cap)]:
+    for n, want in [(500, 2), (25_000, 3), (1_000_000, 100)]:
         rows = spark.range(n).withColumnRenamed("id", "x")
-        assert trees.forest_input(rows).rdd.getNumPartitions() == max(2, want)
+        assert trees.forest_input(rows).rdd.getNumPartitions() == want
+
+
+def test_forest_rows_keep_their_place_when_the_input_is_dealt_anew(spark):
+    from panelcast.models import trees
+
+    rows = spark.range(25_000).withColumnRenamed("id", "x")
+    first, second = (trees.forest_input(rows.repartition(k)).rdd.glom().collect() for k in (2, 7))
+    assert first == second

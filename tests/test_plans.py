@@ -73,3 +73,26 @@ def test_rerun_replaces_results_but_keeps_first_importances(spark, root, tmp_pat
     assert {r.type for r in curves.collect()} == {"long", "short"}
     preds = spark.read.parquet(stores.predictions)
     assert preds.count() == prepared.where("split = 'test'").count()
+
+
+def test_prepared_panel_follows_a_new_delivery(spark, root, tmp_path):
+    from panelcast.plans.jobs_panel import prepare_panel
+
+    source = f"{root}/sf0.001"
+    spark.read.parquet(f"{source}/macro_series.parquet").write.parquet(str(tmp_path / "macro_series.parquet"))
+    panel = spark.read.parquet(f"{source}/factor_panel.parquet")
+    counts = []
+    for rows in (panel.where("id % 2 = 0"), panel):
+        rows.write.mode("overwrite").parquet(str(tmp_path / "factor_panel.parquet"))
+        counts.append(prepare_panel(spark, str(tmp_path)).count())
+    assert counts[0] < counts[1]
+
+
+def test_train_only_scaling_centres_train_rows(spark, root):
+    from pyspark.sql import functions as F
+
+    from panelcast.plans.jobs_panel import train_only_scaling
+
+    train = train_only_scaling(spark, f"{root}/sf0.001").where("split = 'train'")
+    mean, deviation = train.agg(F.avg("bm_factor"), F.stddev_pop("bm_factor")).first()
+    assert abs(mean) < 1e-9 and abs(deviation - 1) < 1e-9

@@ -36,6 +36,41 @@ def test_feather_files_read_in_parallel(spark, tmp_path):
     assert df.columns == ["id", "date", "x"]
 
 
+def test_new_factor_columns_are_kept(spark, root, tmp_path):
+    from panelcast.operators.panel import feature_names
+    from panelcast.sources.panel import clean_panel
+
+    panel = spark.read.parquet(f"{root}/sf0.001/factor_panel.parquet")
+    panel.withColumn("new.factor", F.lit(1)).withColumn("note", F.lit("x")).write.parquet(str(tmp_path / "panel"))
+    clean = clean_panel(spark, str(tmp_path / "panel"))
+    assert "new.factor" in feature_names(clean.columns) and "note" not in clean.columns
+    assert clean.agg(F.min("`new.factor`")).first()[0] == 1.0
+
+
+def test_macro_csv_columns_are_found_by_name(spark, tmp_path):
+    from panelcast.sources.macro import MACRO_SERIES, read_macro_series
+
+    names = ["date", *reversed(MACRO_SERIES)]
+    values = ["2020-01-31", *map(str, range(len(MACRO_SERIES), 0, -1))]
+    (tmp_path / "macro.csv").write_text(",".join(names) + "\n" + ",".join(values) + "\n")
+    row = read_macro_series(spark, str(tmp_path / "macro.csv"), fmt="csv").first()
+    assert [row[c] for c in MACRO_SERIES] == [float(i + 1) for i in range(len(MACRO_SERIES))]
+
+
+def test_text_matrix_keeps_spaces_and_dots_in_names(spark, tmp_path):
+    from panelcast.operators.importance import merge_importance
+    from panelcast.sources.stores import export_text_matrix, importance_text_matrix
+
+    long = spark.createDataFrame([("v1.2", " Size ", 1.0), ("v1.2", "Size", 2.0), ("B", "Size", 3.0)],
+                                 "model string, feature string, importance double")
+    merged = merge_importance(long.where("model = 'B'"), long.where("model <> 'B'"))
+    assert {tuple(r) for r in merged.collect()} == {("v1.2", " Size ", 1.0), ("v1.2", "Size", 2.0),
+                                                    ("B", "Size", 3.0), ("B", " Size ", 0.0)}
+    export_text_matrix(importance_text_matrix(merged, ["B", "v1.2"]), str(tmp_path / "out"), ["feature"])
+    lines = next((tmp_path / "out").glob("*.csv")).read_text().splitlines()
+    assert lines == ["feature,B,v1.2", " Size ,0.000000,1.000000", "Size,3.000000,2.000000"]
+
+
 def test_missing_declared_column_fails(spark, tmp_path):
     path = tmp_path / "bad.feather"
     feather.write_feather(pa.table({"id": pa.array([1], pa.int64())}), str(path))
