@@ -67,6 +67,24 @@ def _document_frequencies(terms: np.ndarray):
     return run
 
 
+def _known_terms(terms: np.ndarray):
+    """Each example's terms as positions in ``terms``, others left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, counts = [], []
+            for term, count in zip(batch.column("terms"), batch.column("counts")):
+                term = term.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                place = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+                hit = terms[place] == term
+                at.append(place[hit])
+                counts.append(count.values.to_numpy(zero_copy_only=False)[hit])
+            lists = [pa.array(at, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), *lists], ["doc_id", "toxic", "at", "counts"])
+
+    return run
+
+
 class ExampleIndex:
     """Exact cosine search over labelled examples, with block maxima."""
 
@@ -197,11 +215,8 @@ def fit_toxicity(
         counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_frequencies(terms), "term long, n long")
         found = {r.term: r.n for r in counted.groupBy("term").agg(F.sum("n").alias("n")).collect()}
         idf = 1 + np.log((1 + docs.count()) / (1 + np.array([found.get(i, 0) for i in range(len(terms))])))
-        known = F.array(*[F.lit(int(t)) for t in terms.view(np.int64)])
-        pairs = F.filter(F.arrays_zip("terms", "counts"), lambda p: F.array_contains(known, p["terms"]))
-        for r in examples.select("doc_id", "toxic", pairs.alias("pairs")).collect():
-            at = np.searchsorted(terms, np.array([p.terms for p in r.pairs], np.int64).view(np.uint64))
-            rows.append((r.doc_id, r.toxic, at.tolist(), [p.counts for p in r.pairs]))
+        known = examples.mapInArrow(_known_terms(terms), "doc_id long, toxic int, at array<long>, counts array<int>")
+        rows = [tuple(r) for r in known.collect()]
     return ToxicityModel(terms, ExampleIndex(idf, rows, nearest))
 
 
