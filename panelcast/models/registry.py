@@ -47,8 +47,7 @@ def fit_named(name: str, train: DataFrame, test: DataFrame, features: list[str],
         "PLS": lambda: pls.pls(train, fs, label, "PLS", n_components=10),
         "PLSH": lambda: pls.pls_huber(train, fs, xi, label, "PLSH", n_components=2),
         "RF": lambda: trees.random_forest(train, fs, label, "RF", test=test),
-        "XGB": lambda: trees.boosting_grid_search(trees.hashed_folds(train), fs, XGB_GRID, label, "XGB",
-                                                  refit_valid=test),
+        "XGB": lambda: trees.boosting_grid_search(trees.hashed_folds(train), fs, XGB_GRID, label, "XGB"),
         "XGB_es": lambda: trees.fit_boosting(train, fs, XGB_EARLY_STOP, label, "XGB_es", valid=test),
         "LGB": lambda: trees.fit_boosting(train, fs, LGB, label, "LGB", valid=test),
     }

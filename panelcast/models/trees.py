@@ -4,15 +4,18 @@ Forest: ``RandomForestRegressor`` (bootstrap rows, every feature at each
 split, depth capped at MLlib's maximum of 30).
 
 Boosting: MLlib's ``GBTRegressor`` gives its first tree weight 1 and has no
-patience or per-tree column sampling, so the ensemble here is composed from
-``DecisionTreeRegressor`` fits instead: start from the training label mean,
-fit each tree to the current residuals on a row sample with a per-tree
-column sample, add ``rate * tree`` to the running prediction, and stop when
-the validation RMSE has not improved for ``patience`` rounds. Columns left
-out of a tree's sample are multiplied by zero (``ElementwiseProduct``), so
-the tree cannot split on them and predicts from the full vector unchanged.
-Running predictions are persisted each round and checkpointed every ten
-rounds, which keeps the lineage short and survives lost executors.
+patience or per-tree column sampling, so the trees are fitted one by one with
+``DecisionTreeRegressor``: start from the training label mean, fit each tree to
+the current residuals on a row sample with a per-tree column sample, add
+``rate * tree`` to the running prediction, and stop when the validation RMSE
+has not improved for ``patience`` rounds. Columns left out of a tree's sample
+are multiplied by zero (``ElementwiseProduct``), so the tree cannot split on
+them and predicts from the full vector unchanged. The fitted trees become one
+``GBTRegressionModel`` in which every tree weighs ``rate``.
+
+Running predictions are cached. Every ten rounds they are computed anew from
+the input and the trees so far, which keeps the plans short and costs no
+storage; a lost executor's part is recomputed the same way.
 Trees grow level by level with binned thresholds, so leaf-limited growth is
 approximated by a depth limit.
 """
@@ -22,17 +25,18 @@ from __future__ import annotations
 import logging
 import math
 import re
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +48,7 @@ LOG = logging.getLogger("panelcast.models")
 
 MAX_DEPTH = 30
 SEED = 42
-CHECKPOINT_EVERY = 10
+REBUILD_EVERY = 10
 # Deep trees: keep each row's node id cached (checkpointed every 10 levels)
 # instead of sending the trees to the rows at every level. Every training
 # partition ships one block of split statistics per pass (up to
@@ -153,7 +157,6 @@ class BoostingParams:
 class BoostingRun:
     base: float
     trees: list
-    masks: list
     valid_rmse: list
     best_round: int
 
@@ -168,24 +171,36 @@ def _mask(p: int, fraction: float, rng: np.random.Generator) -> np.ndarray:
     return m
 
 
+def ensemble(trees: list, rate: float, output: str) -> GBTRegressionModel:
+    """One model that predicts ``rate`` times the sum of the trees."""
+    gateway = SparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i] = tree._java_obj
+        weights[i] = float(rate)
+    model = GBTRegressionModel(regression.GBTRegressionModel(f"GBTRegressionModel_{uuid.uuid4().hex[:12]}", members, weights))
+    return model.setFeaturesCol(VECTOR).setPredictionCol(output)
+
+
 def boost(train: DataFrame, label: str, params: BoostingParams, valid: DataFrame | None = None) -> BoostingRun:
     """Gradient boosting for squared error on rows holding a ``features``
     vector and ``label``. Returns the trees up to the best validation round
     (all rounds without ``valid``)."""
-    spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
-    base = float(train.agg(F.avg(label)).first()[0] or 0.0)
-    parts = train.select(VECTOR, label, F.lit(False).alias("_valid"))
+    first = train.select(VECTOR).first()
+    if first is None:
+        raise ValueError("boosting needs at least one training row")
+    base = float(train.agg(F.avg(label)).first()[0])
+    data = train.select(VECTOR, label, F.lit(False).alias("_valid"))
     if valid is not None:
-        parts = parts.unionByName(valid.select(VECTOR, label, F.lit(True).alias("_valid")))
-    state = parts.withColumn("_f", F.lit(base)).checkpoint(eager=True)
-    p = len(train.select(VECTOR).first()[0]) if train.select(VECTOR).first() is not None else 0
+        data = data.unionByName(valid.select(VECTOR, label, F.lit(True).alias("_valid")))
+    state = data.withColumn("_f", F.lit(base)).persist(StorageLevel.MEMORY_AND_DISK)
     rng = np.random.default_rng(params.seed)
-    trees, masks, curve = [], [], []
+    trees, curve = [], []
     best_round, best = 0, float("inf")
-    previous = None
     for m in range(params.rounds):
-        mask = _mask(p, params.col_fraction, rng)
+        mask = _mask(len(first[0]), params.col_fraction, rng)
         rows = state.where(~F.col("_valid")).withColumn("_res", F.col(label) - F.col("_f"))
         if params.row_fraction < 1.0:
             rows = rows.sample(False, params.row_fraction, seed=params.seed + m)
@@ -193,33 +208,27 @@ def boost(train: DataFrame, label: str, params: BoostingParams, valid: DataFrame
         learner = DecisionTreeRegressor(featuresCol="_fm", labelCol="_res", predictionCol="_t",
                                         maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
                                         maxBins=params.max_bins, seed=params.seed + m)
-        tree = learner.fit(masked.transform(rows))
-        tree.setFeaturesCol(VECTOR)
+        tree = learner.fit(masked.transform(rows)).setFeaturesCol(VECTOR)
         trees.append(tree)
-        masks.append(mask)
-        state = (tree.transform(state).withColumn("_f", F.col("_f") + F.lit(params.rate) * F.col("_t"))
-                 .drop("_t"))
-        if (m + 1) % CHECKPOINT_EVERY == 0:
-            state = state.checkpoint(eager=True)
+        previous = state
+        if (m + 1) % REBUILD_EVERY == 0:
+            state = ensemble(trees, params.rate, "_t").transform(data).withColumn("_f", F.lit(base) + F.col("_t"))
         else:
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
+            state = tree.transform(state).withColumn("_f", F.col("_f") + F.lit(params.rate) * F.col("_t"))
+        state = state.drop("_t").persist(StorageLevel.MEMORY_AND_DISK)
         if valid is not None:
-            err = state.where(F.col("_valid")).agg(F.sqrt(F.avg((F.col(label) - F.col("_f")) ** 2))).first()[0]
-            err = float(err) if err is not None else float("nan")
-            curve.append(err)
-            if err < best:
-                best, best_round = err, m
+            err = state.agg(F.sqrt(F.avg(F.when(F.col("_valid"), (F.col(label) - F.col("_f")) ** 2)))).first()[0]
+            curve.append(float(err) if err is not None else float("nan"))
+            if curve[-1] < best:
+                best, best_round = curve[-1], m
         else:
             state.count()
-        if previous is not None:
-            previous.unpersist()
-        previous = state
+        previous.unpersist()
         if params.patience is not None and valid is not None and m - best_round >= params.patience:
             break
-    if previous is not None:
-        previous.unpersist()
+    state.unpersist()
     keep = best_round + 1 if valid is not None and params.patience is not None else len(trees)
-    return BoostingRun(base, trees[:keep], masks[:keep], curve, keep - 1)
+    return BoostingRun(base, trees[:keep], curve, keep - 1)
 
 
 def split_counts(trees: list, p: int) -> np.ndarray:
@@ -231,32 +240,23 @@ def split_counts(trees: list, p: int) -> np.ndarray:
 
 
 def boosting_pipeline(features: list[str], run: BoostingRun, rate: float) -> PipelineModel:
-    """Assembler, one stage per tree (each adding a column), and the sum."""
-    stages = [assembler(features)]
-    names = []
-    for i, t in enumerate(run.trees):
-        col = f"_tree{i}"
-        stages.append(t.copy().setFeaturesCol(VECTOR).setPredictionCol(col))
-        names.append(col)
-    total = " + ".join(quote(c) for c in names) if names else "0.0"
-    stages.append(SQLTransformer(
-        statement=f"SELECT *, CAST({run.base!r} AS DOUBLE) + CAST({rate!r} AS DOUBLE) * ({total}) AS {PRED} "
-                  f"FROM __THIS__"))
-    return PipelineModel(stages=stages)
+    """Assembler, the trees as one model, and the training label mean on top."""
+    total = SQLTransformer(statement=f"SELECT *, CAST({run.base!r} AS DOUBLE) + _boost AS {PRED} FROM __THIS__")
+    return PipelineModel(stages=[assembler(features), ensemble(run.trees, rate, "_boost"), total])
 
 
 def fit_boosting(train: DataFrame, features: list[str], params: BoostingParams, label: str = "ret_next",
                  name: str = "GB", valid: DataFrame | None = None) -> FittedModel:
     vec = assembler(features)
-    tr = vec.transform(train.select(*features, label))
-    va = vec.transform(valid.select(*features, label)) if valid is not None else None
+    tr = vec.transform(forest_input(train.select(*features, label))).persist(StorageLevel.MEMORY_AND_DISK)
+    va = vec.transform(forest_input(valid.select(*features, label))) if valid is not None else None
     run = boost(tr, label, params, va)
+    tr.unpersist()
     pipeline = boosting_pipeline(features, run, params.rate)
     importance = dict(zip(features, split_counts(run.trees, len(features)).tolist()))
-    drop = (VECTOR,) + tuple(f"_tree{i}" for i in range(len(run.trees)))
     info = {"rounds": len(run.trees), "best_round": run.best_round, "valid_rmse": run.valid_rmse,
             "params": params.__dict__}
-    return FittedModel(name, list(features), pipeline, importance, info, drop_columns=drop)
+    return FittedModel(name, list(features), pipeline, importance, info, drop_columns=(VECTOR, "_boost"))
 
 
 def hashed_folds(df: DataFrame, k: int = 3, seed: int = SEED, keys=("id", "date", "copy_no")) -> DataFrame:
@@ -267,12 +267,13 @@ def hashed_folds(df: DataFrame, k: int = 3, seed: int = SEED, keys=("id", "date"
 
 def boosting_grid_search(train_with_folds: DataFrame, features: list[str], settings: list[BoostingParams],
                          label: str = "ret_next", name: str = "XGB", k: int = 3, patience: int = 50,
-                         refit_valid: DataFrame | None = None, parallelism: int = 6) -> FittedModel:
+                         parallelism: int = 6) -> FittedModel:
     """Pick the setting with the lowest mean cross-validated RMSE at any round
     (the first on a tie; the mean curve stops ``patience`` rounds after its
     best), then refit it on all rows for its full round count."""
     vec = assembler(features)
-    data = vec.transform(train_with_folds.select(*features, label, "fold"))
+    data = vec.transform(forest_input(train_with_folds.select(*features, label, "fold")))
+    data = data.select(VECTOR, label, "fold").persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(job):
         s, fold = job
@@ -283,6 +284,7 @@ def boosting_grid_search(train_with_folds: DataFrame, features: list[str], setti
     jobs = [(s, f) for s in settings for f in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         curves = list(pool.map(run, jobs))
+    data.unpersist()
     scores = []
     for i, _ in enumerate(settings):
         mean = np.mean(np.array(curves[i * k:(i + 1) * k]), axis=0)
@@ -295,20 +297,17 @@ def boosting_grid_search(train_with_folds: DataFrame, features: list[str], setti
         scores.append(best)
     chosen = int(np.argmin(scores))
     final = replace(settings[chosen], patience=None)
-    fitted = fit_boosting(train_with_folds, features, final, label, name, valid=refit_valid)
+    fitted = fit_boosting(train_with_folds, features, final, label, name)
     fitted.info.update({"cv_rmse": [float(s) for s in scores], "chosen": chosen})
     return fitted
 
 
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """Node table of every tree stage of a saved pipeline: one row per node
-    with the stage folder, split feature, gain and row count."""
-    nodes = spark.read.parquet(f"{model_path}/pipeline/stages/*_DecisionTreeRegress*/data")
-    return nodes.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"stages/(\d+)_", 1).cast("int").alias("stage"),
-        "id", "leftChild", "rightChild", "gain", "rawCount",
-        F.col("split.featureIndex").alias("feature_index"),
-    )
+    """Node table of a saved boosting model: one row per node with its tree,
+    split feature, gain and row count."""
+    nodes = spark.read.parquet(f"{model_path}/pipeline/stages/*_GBTRegress*/data")
+    return nodes.select(F.col("treeID").alias("tree"), "nodeData.*").select(
+        "tree", "id", "leftChild", "rightChild", "gain", "rawCount", F.col("split.featureIndex").alias("feature_index"))
 
 
 def node_importance(nodes: DataFrame, features: list[str], model: str, kind: str = "split") -> DataFrame:

@@ -15,6 +15,7 @@ from panelcast.plans.common import raw_clean_panel, run_stores, table
 from panelcast.plans.evaluate import aligned_forecasts, drawdown_rows, evaluate_forecasts as evaluate_plan
 from panelcast.plans.evaluate import run_backtest
 from panelcast.plans.jobs_panel import CLEAN_PANEL_SQL
+from panelcast.plans.stores import Stores
 from panelcast.session import ensure_checkpoint_dir, new_run_dir
 from panelcast.sources import stores as io
 from panelcast.sources.forecasts import forecast_set, read_importance_matrix
@@ -60,20 +61,17 @@ def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.forecast_error(_aligned(spark, data_dir), TARGET).select("model", "n", "mse", "rmse")
 
 
-def _evaluate(spark: SparkSession, data_dir: str, name: str):
-    stores = run_stores(spark, name)
+def evaluate_forecasts(spark: SparkSession, data_dir: str, stores: Stores | None = None,
+                       per: float = pf.PER) -> DataFrame:
+    """R2 per outside model; metrics, curves, drawdowns and importances are
+    stored, next to those of earlier runs when ``stores`` is given."""
+    stores = stores or run_stores(spark, "evaluate_forecasts")
     delivered = read_importance_matrix(spark, table(data_dir, "ext_importance"), fmt="parquet")
     stores.seed_importance(spark, spark.read.parquet(table(data_dir, "importance_store")))
     stores.seed_curves(spark, spark.read.parquet(table(data_dir, "curve_store")))
-    metrics = evaluate_plan(_raw(spark, data_dir), _id_map(spark, data_dir), raw_clean_panel(spark, data_dir),
-                            stores, delivered, target=TARGET)
-    return stores, metrics
-
-
-def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """R2 per outside model; metrics, curves, drawdowns and importances are stored."""
-    stores, _ = _evaluate(spark, data_dir, "evaluate_forecasts")
-    return io.read_metrics(spark, stores.metrics)
+    scored = evaluate_plan(_raw(spark, data_dir), _id_map(spark, data_dir), raw_clean_panel(spark, data_dir),
+                           stores, delivered, target=TARGET, per=per)
+    return io.read_metrics(spark, stores.metrics).join(scored.select("model"), "model", "left_semi")
 
 
 def portfolio_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +105,16 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.max_drawdown(pf.drawdown(curves))
 
 
-def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest(spark: SparkSession, data_dir: str, stores: Stores | None = None, per: float = pf.PER) -> DataFrame:
     """Curves per outside model; drawdowns appended to the log."""
-    stores = run_stores(spark, "backtest")
-    return run_backtest(_aligned(spark, data_dir), TARGET, stores)
+    stores = stores or run_stores(spark, "backtest")
+    return run_backtest(_aligned(spark, data_dir), TARGET, stores, per=per)
 
 
-def drawdown_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """This run's rows, appended to a fresh drawdown log."""
-    stores = run_stores(spark, "drawdown_log_append")
+def drawdown_log_append(spark: SparkSession, data_dir: str, stores: Stores | None = None) -> DataFrame:
+    """This run's rows, appended to the drawdown log in ``stores`` (a new one
+    when none is given)."""
+    stores = stores or run_stores(spark, "drawdown_log_append")
     run_id = uuid.uuid4().hex
     curves = pf.backtest_curves(_aligned(spark, data_dir), TARGET)
     rows = drawdown_rows(curves, pf.PER, run_id)

@@ -13,8 +13,10 @@ from panelcast.models import linear, pls, trees
 from panelcast.models.base import FittedModel, predictions
 from panelcast.models.registry import LGB, XGB_EARLY_STOP, XGB_GRID, fit_named
 from panelcast.operators.panel import THREE_FACTORS, panel_order
-from panelcast.plans.common import prepared_panel, run_stores
+from panelcast.operators.portfolio import PER
+from panelcast.plans.common import DEFAULT_CONFIG, PanelConfig, prepared_panel, run_stores
 from panelcast.plans.evaluate import run_backtest
+from panelcast.plans.stores import Stores
 from panelcast.plans.train import all_models_evaluate as evaluate_all
 from panelcast.plans.train import split_prepared, train_evaluate as train_plan
 from panelcast.session import new_run_dir
@@ -189,17 +191,23 @@ def boosting_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth 3 or 4 chosen by three-fold cross-validated RMSE, refitted for
     100 rounds: test forecasts."""
     train, test, features = _data(spark, data_dir)
-    model = trees.boosting_grid_search(trees.hashed_folds(train), features, XGB_GRID, LABEL, "XGB",
-                                       refit_valid=test)
+    model = trees.boosting_grid_search(trees.hashed_folds(train), features, XGB_GRID, LABEL, "XGB")
     return _predict(model, test)
 
 
-def train_evaluate(spark: SparkSession, data_dir: str, name: str = "LGB") -> DataFrame:
-    """Fit, forecast, score and store one named model; ``(model, r2_oos)``."""
-    prepared, features = prepared_panel(spark, data_dir)
-    stores = run_stores(spark, "train_evaluate")
+def train_evaluate(spark: SparkSession, data_dir: str, name: str = "LGB", stores: Stores | None = None,
+                   config: PanelConfig = DEFAULT_CONFIG, epsilon: float = linear.HUBER_EPSILON,
+                   per: float = PER) -> DataFrame:
+    """Fit, forecast, score and store one named model; ``(model, r2_oos)``.
+
+    With ``stores`` the results join those of earlier runs there: the model's
+    R2, curves and predictions are replaced, importances already stored stay
+    and drawdowns are appended. Without it the run gets stores of its own.
+    """
+    prepared, features = prepared_panel(spark, data_dir, config)
+    stores = stores or run_stores(spark, "train_evaluate")
     _seed(spark, data_dir, stores)
-    return train_plan(prepared, features, name, stores, LABEL)
+    return train_plan(prepared, features, name, stores, LABEL, epsilon=epsilon, per=per)
 
 
 def all_models_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
