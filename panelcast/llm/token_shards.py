@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from panelcast.llm.words import mixed
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MOST_CACHED = 400_000
+# Token ids outweigh the compressed texts they come from, so they are stored and shuffled tightly packed.
+_TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 6}
 
 
 class Encoder:
@@ -109,9 +112,10 @@ def _encode(ranks: bytes):
 
 
 def _cut(length: int, count: int, per_shard: int, key: int):
-    """Cut each document's tokens where sequences end."""
+    """Cut each document's tokens where sequences end and compress the pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             start = (batch.column("before").to_numpy() + batch.column("start").to_numpy()).astype(np.int64)
             end = start + batch.column("size").to_numpy()
@@ -120,7 +124,7 @@ def _cut(length: int, count: int, per_shard: int, key: int):
             sequence = start[row] // length + np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             low, high = np.maximum(start[row], sequence * length), np.minimum(end[row], (sequence + 1) * length)
             tokens = [t.as_buffer() for t in batch.column("tokens")]
-            cut = [tokens[r][2 * a: 2 * b].to_pybytes() for r, a, b in zip(row, low - start[row], high - start[row])]
+            cut = [pack(tokens[r][2 * a: 2 * b]) for r, a, b in zip(row, low - start[row], high - start[row])]
             slot = training_slots(sequence, count, key)
             yield pa.record_batch(
                 {
@@ -151,6 +155,7 @@ def _write(folder: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pa.fs.FileSystem.from_uri(folder)
         current, sink, draft = None, None, ""
+        unpack = zstandard.ZstdDecompressor().decompress
 
         def close() -> None:
             if sink is not None:
@@ -163,7 +168,8 @@ def _write(folder: str, length: int):
             shards = batch.column("shard").to_numpy()
             slots, positions = batch.column("slot").to_numpy(), batch.column("position").to_numpy()
             offsets, sizes = [], []
-            for shard, slot, position, tokens in zip(shards, slots, positions, batch.column("tokens")):
+            for shard, slot, position, packed in zip(shards, slots, positions, batch.column("tokens")):
+                tokens = unpack(packed.as_buffer())
                 if shard != current:
                     close()
                     current, first, draft = shard, slot, f"{root}/_{uuid.uuid4().hex}"
@@ -171,9 +177,9 @@ def _write(folder: str, length: int):
                 offset = 2 * (int(slot - first) * length + int(position))
                 if offset > sink.tell():  # behind the stream's last, short sequence
                     sink.write(b"\xff" * (offset - sink.tell()))
-                sink.write(tokens.as_buffer())
+                sink.write(tokens)
                 offsets.append(offset)
-                sizes.append(len(tokens.as_buffer()) // 2)
+                sizes.append(len(tokens) // 2)
             kept = batch.select(["doc_id", "first_token", "slot", "position", "shard"])
             yield pa.record_batch([*kept.columns, pa.array(offsets), pa.array(sizes)], [*kept.schema.names, "byte_offset", "n_tokens"])
         close()
@@ -201,7 +207,7 @@ def write_token_shards(
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tokens = saved(rows.mapInArrow(_encode(ranks), "doc_id long, part long, start long, size long, tokens binary"), "tokens")
+    tokens = saved(rows.mapInArrow(_encode(ranks), "doc_id long, part long, start long, size long, tokens binary"), "tokens", **_TIGHT)
     parts = tokens.groupBy("part").agg(F.sum("size").alias("size"))  # one row per task that encoded
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = saved(parts.select("part", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")), "token-parts")
