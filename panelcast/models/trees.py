@@ -4,8 +4,8 @@ Forest: ``RandomForestRegressor`` (bootstrap rows, every feature at each
 split, depth capped at MLlib's maximum of 30).
 
 Boosting: MLlib's ``GBTRegressor`` gives its first tree weight 1 and has no
-patience or per-tree column sampling, so the trees are fitted one by one with
-``DecisionTreeRegressor``: start from the training label mean, fit each tree to
+patience or per-tree column sampling, so the trees are fitted one by one as
+forests of one tree: start from the training label mean, fit each tree to
 the current residuals on a row sample with a per-tree column sample, add
 ``rate * tree`` to the running prediction, and stop when the validation RMSE
 has not improved for ``patience`` rounds. Columns left out of a tree's sample
@@ -13,9 +13,10 @@ are multiplied by zero (``ElementwiseProduct``), so the tree cannot split on
 them and predicts from the full vector unchanged. The fitted trees become one
 ``GBTRegressionModel`` in which every tree weighs ``rate``.
 
-Running predictions are cached. Every ten rounds they are computed anew from
-the input and the trees so far, which keeps the plans short and costs no
-storage; a lost executor's part is recomputed the same way.
+Residuals are cached. Every ten rounds they are computed anew from the input
+and the trees so far, which keeps the plans short and costs no storage; a lost
+executor's part is recomputed the same way. The validation error of these ten
+rounds is measured in one pass.
 Trees grow level by level with binned thresholds, so leaf-limited growth is
 approximated by a depth limit.
 """
@@ -36,7 +37,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ LOG = logging.getLogger("panelcast.models")
 
 MAX_DEPTH = 30
 SEED = 42
-REBUILD_EVERY = 10
+BLOCK = 10
 # Deep trees: keep each row's node id cached (checkpointed every 10 levels)
 # instead of sending the trees to the rows at every level. Every training
 # partition ships one block of split statistics per pass (up to
@@ -153,14 +154,6 @@ class BoostingParams:
     max_bins: int = 32
 
 
-@dataclass
-class BoostingRun:
-    base: float
-    trees: list
-    valid_rmse: list
-    best_round: int
-
-
 def _mask(p: int, fraction: float, rng: np.random.Generator) -> np.ndarray:
     if fraction >= 1.0:
         return np.ones(p)
@@ -184,51 +177,65 @@ def ensemble(trees: list, rate: float, output: str) -> GBTRegressionModel:
     return model.setFeaturesCol(VECTOR).setPredictionCol(output)
 
 
-def boost(train: DataFrame, label: str, params: BoostingParams, valid: DataFrame | None = None) -> BoostingRun:
+class Booster:
     """Gradient boosting for squared error on rows holding a ``features``
-    vector and ``label``. Returns the trees up to the best validation round
-    (all rounds without ``valid``)."""
-    first = train.select(VECTOR).first()
-    if first is None:
-        raise ValueError("boosting needs at least one training row")
-    base = float(train.agg(F.avg(label)).first()[0])
-    data = train.select(VECTOR, label, F.lit(False).alias("_valid"))
-    if valid is not None:
-        data = data.unionByName(valid.select(VECTOR, label, F.lit(True).alias("_valid")))
-    state = data.withColumn("_f", F.lit(base)).persist(StorageLevel.MEMORY_AND_DISK)
-    rng = np.random.default_rng(params.seed)
-    trees, curve = [], []
-    best_round, best = 0, float("inf")
-    for m in range(params.rounds):
-        mask = _mask(len(first[0]), params.col_fraction, rng)
-        rows = state.where(~F.col("_valid")).withColumn("_res", F.col(label) - F.col("_f"))
-        if params.row_fraction < 1.0:
-            rows = rows.sample(False, params.row_fraction, seed=params.seed + m)
-        masked = ElementwiseProduct(scalingVec=Vectors.dense(mask.tolist()), inputCol=VECTOR, outputCol="_fm")
-        learner = DecisionTreeRegressor(featuresCol="_fm", labelCol="_res", predictionCol="_t",
-                                        maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
-                                        maxBins=params.max_bins, seed=params.seed + m)
-        tree = learner.fit(masked.transform(rows)).setFeaturesCol(VECTOR)
-        trees.append(tree)
-        previous = state
-        if (m + 1) % REBUILD_EVERY == 0:
-            state = ensemble(trees, params.rate, "_t").transform(data).withColumn("_f", F.lit(base) + F.col("_t"))
-        else:
-            state = tree.transform(state).withColumn("_f", F.col("_f") + F.lit(params.rate) * F.col("_t"))
-        state = state.drop("_t").persist(StorageLevel.MEMORY_AND_DISK)
-        if valid is not None:
-            err = state.agg(F.sqrt(F.avg(F.when(F.col("_valid"), (F.col(label) - F.col("_f")) ** 2)))).first()[0]
-            curve.append(float(err) if err is not None else float("nan"))
-            if curve[-1] < best:
-                best, best_round = curve[-1], m
-        else:
-            state.count()
-        previous.unpersist()
-        if params.patience is not None and valid is not None and m - best_round >= params.patience:
-            break
-    state.unpersist()
-    keep = best_round + 1 if valid is not None and params.patience is not None else len(trees)
-    return BoostingRun(base, trees[:keep], curve, keep - 1)
+    vector and ``label``, grown a block of trees at a time.
+
+    ``errors`` holds the validation RMSE after each tree, if there are
+    validation rows.
+    """
+
+    def __init__(self, train: DataFrame, label: str, params: BoostingParams, valid: DataFrame | None = None) -> None:
+        first = train.select(VECTOR).first()
+        if first is None:
+            raise ValueError("boosting needs at least one training row")
+        self.params, self.width = params, len(first[0])
+        self.base = float(train.agg(F.avg(label)).first()[0])
+        self.trees, self.errors = [], []
+        self.rng = np.random.default_rng(params.seed)
+        rest = (F.col(label) - F.lit(self.base)).alias("label")
+        self.data = [d.select(VECTOR, rest) for d in (train, valid) if d is not None]
+        self.rest = [d.persist(StorageLevel.MEMORY_AND_DISK) for d in self.data]
+
+    def _less(self, rows: DataFrame, trees: list) -> DataFrame:
+        """``rows`` with what the trees predict taken off the label."""
+        if not trees:
+            return rows
+        return ensemble(trees, self.params.rate, "_t").transform(rows).select(VECTOR, (F.col("label") - F.col("_t")).alias("label"))
+
+    def grow(self) -> None:
+        """Add up to ``BLOCK`` trees, then measure them and update what is left to explain."""
+        p, block = self.params, []
+        for m in range(len(self.trees), min(len(self.trees) + BLOCK, p.rounds)):
+            mask = _mask(self.width, p.col_fraction, self.rng)
+            masked = ElementwiseProduct(scalingVec=Vectors.dense(mask.tolist()), inputCol=VECTOR, outputCol="_fm")
+            learner = RandomForestRegressor(featuresCol="_fm", labelCol="label", numTrees=1, bootstrap=False,
+                                            subsamplingRate=p.row_fraction, featureSubsetStrategy="all",
+                                            maxDepth=p.max_depth, minInstancesPerNode=p.min_rows_per_leaf,
+                                            maxBins=p.max_bins, seed=p.seed + m)
+            block += learner.fit(masked.transform(self._less(self.rest[0], block))).trees
+        if len(self.rest) > 1:
+            squares = ensemble(block, p.rate, "_t").evaluateEachIteration(self.rest[1], "squared")
+            self.errors += [math.sqrt(s) for s in squares]
+        self.trees += block
+        self.release()
+        self.rest = [self._less(d, self.trees).persist(StorageLevel.MEMORY_AND_DISK) for d in self.data]
+
+    def release(self) -> None:
+        for rows in self.rest:
+            rows.unpersist()
+
+
+def best_round(errors: list[float], patience: int | None) -> tuple[int, bool]:
+    """The round with the least error (the first on a tie), and whether
+    ``patience`` rounds have followed it without a better one."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        if patience is not None and i - best >= patience:
+            return best, True
+    return best, False
 
 
 def split_counts(trees: list, p: int) -> np.ndarray:
@@ -239,23 +246,24 @@ def split_counts(trees: list, p: int) -> np.ndarray:
     return np.array([counts.get(i, 0) for i in range(p)], dtype=float)
 
 
-def boosting_pipeline(features: list[str], run: BoostingRun, rate: float) -> PipelineModel:
-    """Assembler, the trees as one model, and the training label mean on top."""
-    total = SQLTransformer(statement=f"SELECT *, CAST({run.base!r} AS DOUBLE) + _boost AS {PRED} FROM __THIS__")
-    return PipelineModel(stages=[assembler(features), ensemble(run.trees, rate, "_boost"), total])
-
-
 def fit_boosting(train: DataFrame, features: list[str], params: BoostingParams, label: str = "ret_next",
                  name: str = "GB", valid: DataFrame | None = None) -> FittedModel:
+    """Boosted trees; with ``valid`` and a patience, those up to the best validation round."""
     vec = assembler(features)
-    tr = vec.transform(forest_input(train.select(*features, label))).persist(StorageLevel.MEMORY_AND_DISK)
-    va = vec.transform(forest_input(valid.select(*features, label))) if valid is not None else None
-    run = boost(tr, label, params, va)
+    rows = [vec.transform(forest_input(d.select(*features, label))) for d in (train, valid) if d is not None]
+    tr = rows[0].persist(StorageLevel.MEMORY_AND_DISK)
+    booster = Booster(tr, label, params, *rows[1:])
+    while len(booster.trees) < params.rounds and not best_round(booster.errors, params.patience)[1]:
+        booster.grow()
+    booster.release()
     tr.unpersist()
-    pipeline = boosting_pipeline(features, run, params.rate)
-    importance = dict(zip(features, split_counts(run.trees, len(features)).tolist()))
-    info = {"rounds": len(run.trees), "best_round": run.best_round, "valid_rmse": run.valid_rmse,
-            "params": params.__dict__}
+    early = valid is not None and params.patience is not None
+    trees = booster.trees[:best_round(booster.errors, params.patience)[0] + 1] if early else booster.trees
+    # The assembler, the trees as one model, and the training label mean on top.
+    total = SQLTransformer(statement=f"SELECT *, CAST({booster.base!r} AS DOUBLE) + _boost AS {PRED} FROM __THIS__")
+    pipeline = PipelineModel(stages=[vec, ensemble(trees, params.rate, "_boost"), total])
+    importance = dict(zip(features, split_counts(trees, len(features)).tolist()))
+    info = {"rounds": len(trees), "best_round": len(trees) - 1, "valid_rmse": booster.errors, "params": params.__dict__}
     return FittedModel(name, list(features), pipeline, importance, info, drop_columns=(VECTOR, "_boost"))
 
 
@@ -275,26 +283,24 @@ def boosting_grid_search(train_with_folds: DataFrame, features: list[str], setti
     data = vec.transform(forest_input(train_with_folds.select(*features, label, "fold")))
     data = data.select(VECTOR, label, "fold").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def run(job):
-        s, fold = job
-        tr = data.where(F.col("fold") != fold)
-        va = data.where(F.col("fold") == fold)
-        return boost(tr, label, replace(s, patience=None), va).valid_rmse
+    def booster(setting: BoostingParams, fold: int) -> Booster:
+        return Booster(data.where(F.col("fold") != fold), label, setting, data.where(F.col("fold") == fold))
+
+    def mean_errors(folds: list[Booster]) -> list[float]:
+        return np.mean([b.errors for b in folds], axis=0).tolist()
 
-    jobs = [(s, f) for s in settings for f in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        curves = list(pool.map(run, jobs))
+        each = list(pool.map(booster, *zip(*[(s, f) for s in settings for f in range(k)])))
+        runs = [each[i:i + k] for i in range(0, len(each), k)]
+        going = runs
+        while going:
+            list(pool.map(Booster.grow, [b for folds in going for b in folds]))
+            going = [folds for folds in going if len(folds[0].trees) < folds[0].params.rounds
+                     and not best_round(mean_errors(folds), patience)[1]]
+    for b in each:
+        b.release()
     data.unpersist()
-    scores = []
-    for i, _ in enumerate(settings):
-        mean = np.mean(np.array(curves[i * k:(i + 1) * k]), axis=0)
-        best_round, best = 0, float("inf")
-        for r, v in enumerate(mean):
-            if v < best:
-                best, best_round = v, r
-            if r - best_round >= patience:
-                break
-        scores.append(best)
+    scores = [mean_errors(folds)[best_round(mean_errors(folds), patience)[0]] for folds in runs]
     chosen = int(np.argmin(scores))
     final = replace(settings[chosen], patience=None)
     fitted = fit_boosting(train_with_folds, features, final, label, name)

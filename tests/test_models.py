@@ -191,6 +191,7 @@ def test_boosting_learns_a_planted_factor(spark):
     scored = m.predict(valid).agg(F.sqrt(F.avg((F.col("ret_next") - F.col("pred")) ** 2))).first()[0]
     base = valid.agg(F.stddev_pop("ret_next")).first()[0]
     assert scored < 0.5 * base
+    assert m.info["valid_rmse"][-1] == pytest.approx(scored)
 
 
 def test_boosting_patience_stops_on_noise(spark):
@@ -202,6 +203,20 @@ def test_boosting_patience_stops_on_noise(spark):
     assert m.info["rounds"] == m.info["best_round"] + 1
 
 
+def test_boosting_grid_search_prefers_the_depth_that_fits(spark):
+    df = _planted(spark, n=900).withColumn("fold", (F.col("id") % 3).cast("int"))
+    settings = [trees.BoostingParams(rounds=12, rate=0.3, max_depth=d) for d in (4, 1)]  # one split explains the signal
+    m = trees.boosting_grid_search(df, ["f0", "f1", "f2", "f3"], settings, patience=5)
+    assert m.info["chosen"] == int(np.argmin(m.info["cv_rmse"])) == 1
+    assert m.info["rounds"] == 12
+
+
+def test_best_round_waits_for_patience():
+    assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 3) == (4, False)
+    assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 2) == (1, True)
+    assert trees.best_round([], 2) == (0, False)
+
+
 def test_split_counts_match_saved_trees(spark, tmp_path):
     df = _planted(spark, n=800)
     params = trees.BoostingParams(rounds=4, rate=0.1, max_depth=3, col_fraction=0.75)
