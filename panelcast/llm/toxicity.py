@@ -1,13 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
 Terms that occur more often in toxic examples than chance allows, by the
-log-likelihood ratio and given the number of terms tried, span a TF-IDF space; document frequencies are counted over the whole corpus. A document is
-compared by exact cosine with every labelled example. An inverted index holds
-each term's examples in blocks together with the block's largest weight, which
-bounds the cosine of all its examples, so blocks that cannot reach the nearest
-ones found so far are skipped. The nearest examples vote with their squared
-cosine; a small weight stands for what a document without any of the terms
-would score.
+log-likelihood ratio and given the number of terms tried, span a TF-IDF space;
+document frequencies are counted over the whole corpus. A document is compared
+by exact cosine with every labelled example. An inverted index holds each term's
+examples in blocks together with the block's largest weight, which bounds the
+cosine of all its examples, so blocks that cannot reach the nearest ones found
+so far are skipped. The nearest examples vote with their squared cosine; a small
+weight stands for what a document without any of the terms would score.
 
 The examples are a sample of at most about ``max_examples`` labelled documents,
 so the index has a fixed bound and travels with the tasks.
