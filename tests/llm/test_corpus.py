@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import chat_format
+from panelcast.llm import nearest_vectors as nearest_vectors_module
 from panelcast.llm.components import connected_components
 from panelcast.llm.exact_duplicates import exact_duplicates
 from panelcast.llm.mixing import mixed_sources
@@ -128,6 +129,16 @@ def test_nearest_vectors_with_ties_and_bad_rows(spark):
     assert nearest_vectors(frame.limit(0)).count() == 0
 
 
+def test_nearest_vectors_are_found_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors_module, "_CELL", 64)
+    x = np.random.default_rng(3).normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(frame).collect()}
+    true = {(q, int(i)) for q in range(0, 4000, 20) for i in np.argsort(-(x @ x[q]))[1:21]}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_tokens_round_trip(docs, none, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
