@@ -200,6 +200,22 @@ def test_repeated_passages_are_cut_at_their_place(spark, none):
     assert repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_need_no_whole_sentence(spark):
+    rnd = random.Random(8)
+    words = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    long, short, twice = words(70), words(49), words(60)
+    texts = {
+        1: words(20) + long + words(9) + short + words(5),
+        2: words(3) + long[5:60] + words(40),
+        3: words(8) + short + words(8),
+        4: twice + words(7) + twice,
+        5: ["x"] * 400,
+    }
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: (" ".join(texts[r.doc_id])[r.start: r.end].split(), r.words, r.first_doc_ids) for r in repeated_passages(rows).collect()}
+    assert found == {2: (long[5:60], 55, [1]), 4: (twice, 60, [4]), 5: (["x"] * 350, 350, [5])}
+
+
 def test_chat_round_trip(spark):
     turns = [("user", r"\### a: </turn> \\"), ("assistant", "<\\"), ("a:b", ""), ("assistant", "</turn>\n###")]
     text, spans, rewrites = chat_format.locate_turns(turns)
