@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.mixing import word_count
+from panelcast.llm.near_duplicates import near_duplicates
+from panelcast.llm.store import saved
 
 _GROUP_ROWS = 2_000
 _SCHEMA = "bin_id long, position long, doc_id long, first_word long, words long, source string"
@@ -64,7 +66,7 @@ def _pack(capacity: int):
     return run
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, cluster_col: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, cluster_col: str | None = None, near_copies: bool = False) -> DataFrame:
     """Lay out ``docs(doc_id, text, source)`` in bins of ``capacity`` words.
 
     Returns one row per piece: ``bin_id``, ``position`` (of its first word in
@@ -72,17 +74,25 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, cluster_col: str | Non
     ``source``. Documents longer than a bin are cut into full bins and a rest;
     every word is placed exactly once. No bin holds two documents of one
     source or of one duplicate cluster. ``cluster_col`` names the clusters; by
-    default documents whose texts differ in case only form one. A null source
+    default documents whose texts differ in case only form one, and with
+    ``near_copies`` each group of near duplicates does. A null source
     or cluster conflicts with nothing. Documents without words get one row
     with no bin. Repeated rows are all placed. Other columns are ignored.
     """
     cluster = F.col(cluster_col).cast("string") if cluster_col else F.xxhash64(F.lower("text")).cast("string")
+    text_key = F.shiftrightunsigned(F.xxhash64("text"), 1)
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         cluster.alias("cluster"),
         word_count("text").alias("size"),
+        text_key.alias("text_key"),
     )
+    if near_copies:
+        # Texts are told apart by their hash, as ids may be missing or repeat.
+        groups = near_duplicates(docs.select(text_key.alias("text_key"), "text"), id_col="text_key", width=4)
+        groups = groups.select(F.col("doc_id").alias("text_key"), F.col("component_id").cast("string").alias("cluster")).distinct()
+        rows = saved(rows.drop("cluster").join(groups, "text_key").drop("text_key"), "sizes")
     groups = max(1, -(-docs.count() // _GROUP_ROWS))
     group = F.pmod(F.xxhash64("doc_id", "cluster", "source"), F.lit(groups)).alias("group")
     packed = rows.where("size > 0").groupBy(group).applyInPandas(_pack(capacity), _SCHEMA)
@@ -93,5 +103,5 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, cluster_col: str | Non
 
 
 def packed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into bins of 2,048 words."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents packed into bins of 2,048 words, near copies apart."""
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), near_copies=True)

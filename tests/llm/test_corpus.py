@@ -249,3 +249,11 @@ def test_packing_places_every_word_once_without_conflicts(docs, none):
         named = [r.source for r in b if r.source]
         assert len(named) == len(set(named))
     assert pack_documents(none).count() == 0
+
+
+def test_packing_keeps_near_copies_apart(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(0, 60, 10)]
+    rows = spark.createDataFrame([(i if i else None, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    bins = [r.bin_id for r in pack_documents(rows, near_copies=True).collect()]
+    assert len(bins) == len(set(bins)) == len(texts)
