@@ -9,7 +9,7 @@ explains the training bits, compared with the nodes below it. Contexts that the
 training texts lack take no part. The result is a probability for each bit,
 so the scores of all texts of a language add up to at most one.
 
-Tasks work on blocks of documents of about 16 MB. A block sends each of its
+Tasks work on blocks of documents of about 32 MB. A block sends each of its
 distinct strings of ``depth + 1`` bytes once, with its training count, and gets back
 one log-probability for it. Between the two, the tree is built level by level by
 grouping, and read from the root by joins in which a node has at most 256 children.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.store import saved
 
 DEPTH = 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 
 _EDGE = b"\xff"  # no text holds this byte; it stands before the first one and ends the text
 _CHUNK = 2 << 20
@@ -101,50 +101,59 @@ def _log_gamma(x: Column) -> Column:
     return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + series - F.log(product)
 
 
-def _weighted(nodes: DataFrame, below: bool) -> DataFrame:
-    """Add each node's estimate that the next bit is 1, its ``share`` against the nodes
-    below it, and the log-probability that both together give to the training bits."""
+def _weighted(nodes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Add each node's ``estimate`` that the next bit is 1, its ``share`` against the nodes
+    below it, and how well both together have ``explained`` the training bits (a log-probability).
+
+    ``below`` is what the nodes below explain, null where there are none."""
     zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
     alone = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
-    nodes = nodes.withColumn("alone", alone).withColumn("estimate", (ones + 0.5) / (zeros + ones + 1))
-    if not below:
-        return nodes.withColumn("share", F.lit(1.0)).withColumnRenamed("alone", "explained")
-    gap = F.col("below") - F.col("alone")
-    both = F.greatest("below", "alone") + F.log1p(F.exp(-F.abs(gap))) - math.log(2)
-    return nodes.withColumn("share", 1 / (1 + F.exp(gap))).withColumn("explained", both).drop("below", "alone")
+    nodes = nodes.withColumn("alone", alone).withColumn("gap", F.col("below") - F.col("alone"))
+    both = F.greatest("below", "alone") + F.log1p(F.exp(-F.abs("gap"))) - math.log(2)
+    return nodes.select(
+        "node", *carried, "zeros", "ones", ((ones + 0.5) / (zeros + ones + 1)).alias("estimate"),
+        F.coalesce(1 / (1 + F.exp("gap")), F.lit(1.0)).alias("share"),
+        F.when(F.col("gap").isNull(), F.col("alone")).otherwise(both).alias("explained"))
 
 
 def string_scores(strings: DataFrame, depth: int) -> DataFrame:
     """``string, value``: log10 of the probability of a string's last byte after the others,
-    for ``strings(string, n)`` with training counts ``n``, which may be 0."""
-    bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")
-    paths = strings.select("string", "n", bits).select(
-        "string", "n",
-        F.expr("(string & ~255L) | shiftleft(1L, bit) | shiftright(string & 255L, 8 - bit)").alias("node"),
-        F.expr("shiftright(string, 7 - bit) & 1L").alias("one"))
-    leaves = paths.groupBy("node").agg(F.sum(F.expr("n * (1 - one)")).alias("zeros"), F.sum(F.expr("n * one")).alias("ones"))
-    levels = [saved(_weighted(leaves, False), "contexts")]
+    for ``strings(string, n)`` with training counts ``n``, which may be 0.
+
+    A node is a number: its context, the nearest byte first, and then one byte
+    that holds a 1 followed by the bits already known."""
+    known_bits = lambda bit: f"shiftleft(1L, {bit}) | shiftright(string & 255L, 8 - {bit})"
+    next_bit = lambda bit: f"shiftright(string, 7 - {bit}) & 1L"
+    steps = strings.select("string", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit")).selectExpr(
+        f"(string & ~255L) | {known_bits('bit')} AS node", "n", f"{next_bit('bit')} AS one")
+    leaves = steps.groupBy("node").agg(
+        F.sum(F.expr("n * (1 - one)")).alias("zeros"), F.sum(F.expr("n * one")).alias("ones"), F.lit(None).cast("double").alias("below"))
+    levels = [saved(leaves, "contexts", compression="zstd")]
     above = F.expr("shiftleft(shiftright(node, 16), 8) | (node & 255L)")
     for _ in range(depth):
-        nodes = levels[-1].groupBy(above.alias("node")).agg(
+        nodes = _weighted(levels[-1]).groupBy(above.alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("explained").alias("below"))
-        levels.append(saved(_weighted(nodes, True), "contexts"))
+        levels.append(saved(nodes, "contexts", compression="zstd"))
     # mixed: what the levels so far add up to; left: the share of those further down;
     # chance: the probability of a 1 if no longer context is known
-    root = levels.pop()
-    read = root.select("node", (F.col("share") * F.col("estimate")).alias("mixed"), (1 - F.col("share")).alias("left"),
-                       F.col("estimate").alias("chance"))
+    read = _weighted(levels.pop()).select(
+        "node", (F.col("share") * F.col("estimate")).alias("mixed"), (1 - F.col("share")).alias("left"), F.col("estimate").alias("chance"))
     while levels:
         upper = read.select(F.col("node").alias("above"), *[F.col(c).alias(f"{c}_above") for c in ("mixed", "left", "chance")])
         known = F.col("zeros") + F.col("ones") > 0
         mixed = F.col("mixed_above") + F.col("left_above") * F.col("share") * F.col("estimate")
-        read = levels.pop().withColumn("above", above).join(upper, "above").select(
+        lower = levels.pop().withColumn("above", above).join(upper, "above")
+        carried = ["above", "mixed_above", "left_above", "chance_above"]
+        read = _weighted(lower, carried).select(
             "node", F.when(known, mixed).otherwise(F.col("chance_above")).alias("mixed"),
             F.when(known, F.col("left_above") * (1 - F.col("share"))).otherwise(0.0).alias("left"),
             F.when(known, F.col("mixed_above") + F.col("left_above") * F.col("estimate"))
             .otherwise(F.col("chance_above")).alias("chance"))
-    chance = F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
-    return paths.join(read.select("node", "chance"), "node").groupBy("string").agg(F.sum(F.log10(chance)).alias("value"))
+    contexts = read.groupBy(F.expr("shiftright(node, 8)").alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.expr("node & 255L"), "chance"))).alias("chances"))
+    chance = lambda bit: F.expr(f"abs(1 - ({next_bit(bit)}) - chances[{known_bits(bit)}])")
+    value = sum((F.log10(chance(bit)) for bit in range(1, 8)), F.log10(chance(0)))
+    return strings.withColumn("context", F.expr("shiftright(string, 8)")).join(contexts, "context").select("string", value.alias("value"))
 
 
 def _scored(depth: int, end_value: float, total: float):
@@ -189,7 +198,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     size, learned = rows.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
     blocks = max(1, math.ceil((size or 0) / block_bytes))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    asked = saved(rows.groupBy("block").applyInArrow(_counted(depth), "block int, string long, word binary, n long"), "asked")
+    asked = saved(rows.groupBy("block").applyInArrow(_counted(depth), "block int, string long, word binary, n long"), "asked", compression="zstd")
     words = asked.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
     words = saved(words.select("word", "n", F.log10(F.col("n") + 1.0).alias("value")), "words")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
