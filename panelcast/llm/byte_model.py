@@ -9,7 +9,7 @@ explains the training bits, compared with the nodes below it. Contexts that the
 training texts lack take no part. The result is a probability for each bit,
 so the scores of all texts of a language add up to at most one.
 
-Tasks work on blocks of documents of about 32 MB. A block sends each of its
+Tasks work on packs of documents of up to 24 MB. A pack sends each of its
 distinct strings of ``depth + 1`` bytes once, with its training count, and gets back
 one log-probability for it. Between the two, the tree is built level by level by
 grouping, and read from the root by joins in which a node has at most 256 children.
@@ -20,30 +20,54 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.store import saved
+from panelcast.llm.words import slices
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+PACK_BYTES = 24 << 20
 
 _EDGE = b"\xff"  # no text holds this byte; it stands before the first one and ends the text
 _CHUNK = 2 << 20
 
 
-def _chunks(table: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
+def _packed(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The documents of a task in packs of about ``most`` bytes, each one compressed value."""
+    first, number, held, size = TaskContext.get().partitionId() << 24, 0, [], 0
+
+    def pack() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(held).combine_chunks())
+        return pa.RecordBatch.from_arrays([pa.array([first + number]), pa.array([sink.getvalue().to_pybytes()])], names=["pack", "docs"])
+
+    for batch in batches:
+        for part in slices(batch, "text", most):
+            held.append(part)
+            size += part.column("text").nbytes
+            if size >= most:
+                yield pack()
+                number, held, size = number + 1, [], 0
+    if held:
+        yield pack()
+
+
+def _chunks(docs: pa.Table, most_texts: int) -> Iterator[tuple[int, list[bytes]]]:
     """The texts in runs of about 2 MB with the row where each run starts; A-Z in lower case."""
     start, texts, size = 0, [], 0
-    for i, text in enumerate(table["text"]):
+    for i, text in enumerate(docs["text"]):
         texts.append((text.as_py() or b"").lower())
         size += len(texts[-1])
-        if size > _CHUNK:
+        if size > _CHUNK or len(texts) == most_texts:
             yield start, texts
             start, texts, size = i + 1, [], 0
     if texts:
@@ -52,42 +76,44 @@ def _chunks(table: pa.Table) -> Iterator[tuple[int, list[bytes]]]:
 
 def _strings(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts and their ends, the byte and the ``depth`` bytes before it
-    as one number, the nearest of them first; and where each text starts."""
-    data = np.frombuffer(b"".join(part for t in texts for part in (_EDGE * depth, t, _EDGE)), np.uint8)
+    as one number, the nearest of them first; and how many each text has."""
+    data = b"".join(part for t in texts for part in (_EDGE * depth, t, _EDGE))
     sizes = np.array([len(t) + 1 for t in texts])
-    starts = np.cumsum(sizes) - sizes
     inside = np.ones(len(data), dtype=bool)
-    inside[(starts + depth * np.arange(len(texts)))[:, None] + np.arange(depth)] = False
-    keys = data[depth:].astype(np.int64)
-    for back in range(1, depth + 1):
-        keys |= data[depth - back: len(data) - back].astype(np.int64) << (8 * (depth - back + 1))
-    return keys[inside[depth:]], starts
-
-
-def _counted(depth: int):
-    """Distinct strings and words of a block, with their counts in its training texts."""
-
-    def run(table: pa.Table) -> pa.Table:
-        held = table["held_out"].to_numpy()
-        words, strings, counts = Counter(), [], []
-        for start, texts in _chunks(table):
-            keys, starts = _strings(texts, depth)
-            train = ~held[start: start + len(texts)]
-            keys = keys << 1 | np.repeat(train, np.diff(starts, append=len(keys)))
-            found, times = np.unique(keys, return_counts=True)
-            strings.append(found >> 1)
-            counts.append(np.where(found & 1, times, 0))
-            for text, learn in zip(texts, train):
-                words.update(text.split() if learn else dict.fromkeys(text.split(), 0))
-        strings, at = np.unique(np.concatenate(strings), return_inverse=True)
-        times = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-        size = len(strings) + len(words)
-        return pa.table({
-            "block": pa.repeat(table["block"][0], size),
-            "string": pa.concat_arrays([pa.array(strings), pa.nulls(len(words), pa.int64())]),
-            "word": pa.concat_arrays([pa.nulls(len(strings), pa.binary()), pa.array(words.keys(), pa.binary())]),
-            "n": pa.concat_arrays([pa.array(times), pa.array(words.values(), pa.int64())]),
-        })
+    starts = np.cumsum(sizes) - sizes + depth * np.arange(len(texts))
+    inside[starts[:, None] + np.arange(depth)] = False
+    # eight bytes read as one number, lowest first, at every position
+    before = np.ndarray(len(data) - depth, "<i8", data + bytes(8), strides=(1,)) & ((1 << 8 * depth) - 1)
+    return (before << 8 | np.frombuffer(data, np.uint8)[depth:])[inside[depth:]], sizes
+
+
+def _counted(docs: pa.Table, depth: int) -> pa.Table:
+    """Distinct strings and words of a pack, with their counts in its training texts."""
+    held = docs["held_out"].to_numpy()
+    words, strings, counts = Counter(), [], []
+    for start, texts in _chunks(docs, len(held)):
+        keys, sizes = _strings(texts, depth)
+        train = ~held[start: start + len(texts)]
+        found, times = np.unique(keys << 1 | np.repeat(train, sizes), return_counts=True)
+        strings.append(found >> 1)
+        counts.append(np.where(found & 1, times, 0))
+        for text, learn in zip(texts, train):
+            words.update(text.split() if learn else dict.fromkeys(text.split(), 0))
+    strings, at = np.unique(np.concatenate(strings), return_inverse=True)
+    times = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+    return pa.table({
+        "string": pa.concat_arrays([pa.array(strings), pa.nulls(len(words), pa.int64())]),
+        "word": pa.concat_arrays([pa.nulls(len(strings), pa.binary()), pa.array(words.keys(), pa.binary())]),
+        "n": pa.concat_arrays([pa.array(times), pa.array(words.values(), pa.int64())]),
+    })
+
+
+def _asked(depth: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pack, docs in zip(batch.column("pack"), batch.column("docs")):
+                found = _counted(pa.ipc.open_stream(docs.as_buffer()).read_all(), depth)
+                yield from found.append_column("pack", pa.repeat(pack, len(found))).to_batches(100_000)
 
     return run
 
@@ -156,21 +182,26 @@ def string_scores(strings: DataFrame, depth: int) -> DataFrame:
     return strings.withColumn("context", F.expr("shiftright(string, 8)")).join(contexts, "context").select("string", value.alias("value"))
 
 
-def _scored(depth: int, end_value: float, total: float):
-    """Look up what a block asked for and add it up per text."""
+def _scored(depth: int, end_value: float, total: float) -> Callable:
+    """Look up what a pack asked for and add it up per text."""
+    text_bits = 63 - 8 * (depth + 1)
 
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        strings = answers["string"].combine_chunks()
-        values = answers["value"].to_numpy()
-        is_word = strings.is_null().to_numpy(zero_copy_only=False)
-        known = dict(zip(answers["word"].filter(pa.array(is_word)).to_pylist(), values[is_word].tolist()))
-        strings, values = strings.drop_null().to_numpy(), values[~is_word]
+    def run(pack: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(pack["docs"][0].as_buffer()).read_all()
+        asked = answers.filter(pc.is_valid(answers["word"]))
+        known = dict(zip(asked["word"].to_pylist(), asked["value"].to_pylist()))
+        asked = answers.filter(pc.is_valid(answers["string"]))
+        strings, values = asked["string"].to_numpy(), asked["value"].to_numpy().astype(float)
         order = np.argsort(strings)
         strings, values = strings[order], values[order]
         scores, tokens = [], []
-        for _, texts in _chunks(docs):
-            keys, starts = _strings(texts, depth)
-            scores.append(np.add.reduceat(values[np.searchsorted(strings, keys)], starts))
+        for _, texts in _chunks(docs, 1 << text_bits):
+            keys, sizes = _strings(texts, depth)
+            keys = np.sort(keys << text_bits | np.repeat(np.arange(len(texts)), sizes))
+            owners, keys = keys & ((1 << text_bits) - 1), keys >> text_bits
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            found = np.repeat(values[np.searchsorted(strings, keys[first])], np.diff(first, append=len(keys)))
+            scores.append(np.bincount(owners, found, minlength=len(texts)))
             for text in texts:
                 each = [*map(known.get, text.split(), repeat(0.0)), end_value]
                 tokens.append((len(each), len(each) - each.count(0.0), math.fsum(each) - len(each) * total))
@@ -182,7 +213,7 @@ def _scored(depth: int, end_value: float, total: float):
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH,
-                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Log10 probabilities of all texts, learned from those where ``held_out`` is not true.
 
     Returns a row per document: its id, ``held_out``, ``n_tokens`` (words between ASCII
@@ -195,22 +226,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         raise ValueError("depth must be 1 to 6")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    size, learned = rows.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    asked = saved(rows.groupBy("block").applyInArrow(_counted(depth), "block int, string long, word binary, n long"), "asked", compression="zstd")
-    words = asked.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
-    words = saved(words.select("word", "n", F.log10(F.col("n") + 1.0).alias("value")), "words")
+    learned = rows.agg(F.count_if(~F.col("held_out"))).first()[0]
+    packs = saved(rows.mapInArrow(lambda batches: _packed(batches, pack_bytes), "pack long, docs binary"), "packs")
+    asked = packs.mapInArrow(_asked(depth), "string long, word binary, n long, pack long")
+    asked = saved(asked.groupBy("string", "word").agg(F.sum("n").alias("n"), F.collect_list("pack").alias("packs")), "asked",
+                  compression="zstd")
+    words = asked.where("word IS NOT NULL AND n > 0")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     tokens = (total or 0) + learned
-    strings = saved(asked.where(F.col("string").isNotNull()).groupBy("string").agg(F.sum("n").alias("n")), "strings")
-    answers = asked.select("block", "string").join(string_scores(strings, depth), "string").select(
-        "block", "string", F.lit(None).cast("binary").alias("word"), "value")
-    answers = answers.union(asked.select("block", "word").join(words, "word").select(
-        "block", F.lit(None).cast("long"), "word", "value"))
+    strings = asked.where("string IS NOT NULL").select("string", "n", "packs")
+    answers = strings.join(string_scores(strings.drop("packs"), depth), "string").select(
+        F.explode("packs").alias("pack"), "string", F.lit(None).cast("binary").alias("word"), F.col("value").cast("float"))
+    answers = answers.union(words.select(
+        F.explode("packs"), F.lit(None).cast("long"), "word", F.log10(F.col("n") + 1.0).cast("float")))
     run = _scored(depth, math.log10(learned + 1), math.log10(tokens + distinct + (learned > 0) + 1))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scored = packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
         run, f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

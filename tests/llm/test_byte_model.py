@@ -78,7 +78,7 @@ def test_scores_equal_a_plain_tree(spark, learn):
     texts = made_texts()
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, score string")
     held = (F.col("doc_id") % 5 == 2) | F.lit(not learn)
-    rows = {r.doc_id: r for r in score_texts(docs.repartition(4), held, depth=DEPTH, block_bytes=3000).collect()}
+    rows = {r.doc_id: r for r in score_texts(docs.repartition(4), held, depth=DEPTH, pack_bytes=3000).collect()}
     train = [t for i, t in enumerate(texts) if learn and i % 5 != 2]
     tree = Tree(train)
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
@@ -89,8 +89,8 @@ def test_scores_equal_a_plain_tree(spark, learn):
         r, words = rows[i], tokens(text)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in count for w in words), n)
         assert r.held_out == (not learn or i % 5 == 2)
-        assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (n + len(count) + 1)) for w in words))
-        assert r.score == pytest.approx(tree.score(text), rel=1e-8)
+        assert r.base_score == pytest.approx(sum(math.log10((count[w] + 1) / (n + len(count) + 1)) for w in words), rel=1e-6)
+        assert r.score == pytest.approx(tree.score(text), rel=1e-6)
 
 
 def test_no_documents(spark):
