@@ -67,6 +67,10 @@ class FittedModel:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        if meta.get("kind") == "Forest":
+            from panelcast.models.forest import Forest
+
+            return Forest.from_meta(meta, path)
         pipeline = PipelineModel.load(f"{path}/pipeline")
         return FittedModel(meta["name"], meta["features"], pipeline, meta["importance"], meta["info"],
                            tuple(meta.get("drop_columns", [VECTOR])))

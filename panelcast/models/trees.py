@@ -1,7 +1,4 @@
-"""Forests and gradient boosting on MLlib trees.
-
-Forest: ``RandomForestRegressor`` (bootstrap rows, every feature at each
-split, depth capped at MLlib's maximum of 30).
+"""Random forests with their grid search, and gradient boosting on MLlib trees.
 
 Boosting: MLlib's ``GBTRegressor`` gives its first tree weight 1 and has no
 patience or per-tree column sampling, so the trees are fitted one by one as
@@ -33,61 +30,48 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import SparkContext, StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.base import PRED, VECTOR, FittedModel, assembler, quote
-from panelcast.session import ensure_checkpoint_dir
+from panelcast.models.forest import BATCH_TREES, Forest, fit_forest, grid_errors
 
 LOG = logging.getLogger("panelcast.models")
 
-MAX_DEPTH = 30
 SEED = 42
 BLOCK = 10
-# Deep trees: keep each row's node id cached (checkpointed every 10 levels)
-# instead of sending the trees to the rows at every level. Every training
-# partition ships one block of split statistics per pass (up to
-# ``maxMemoryInMB`` of them), so the default block size is kept and the rows
-# are spread over few partitions: ``FOREST_ROWS_PER_PARTITION`` rows each, at
-# least two. The number of partitions and each row's place follow from the data
-# alone, since the bootstrap draws depend on both.
-DEEP_TREE_OPTIONS = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 256}
+# Every training partition ships one block of split statistics per pass, so the
+# rows are spread over few partitions. Their number and each row's place follow
+# from the data alone, since the row samples depend on both.
 FOREST_ROWS_PER_PARTITION = 10_000
 
 
 # Forest ---------------------------------------------------------------------
 
 def random_forest(train: DataFrame, features: list[str], label: str = "ret_next", name: str = "RF",
-                  num_trees: int = 100, max_depth: int = MAX_DEPTH, min_split: int = 2,
-                  seed: int = SEED, test: DataFrame | None = None) -> FittedModel:
+                  num_trees: int = 100, max_depth: int | None = None, min_split: int = 2,
+                  seed: int = SEED, test: DataFrame | None = None) -> Forest:
     """Forest of ``num_trees`` bootstrap trees; every feature is tried at each split.
 
-    ``min_split`` (rows a node needs to be split) maps to MLlib's minimum
-    rows per child as ``ceil(min_split / 2)``. With ``test`` the test mean
-    squared error is recorded in ``info``.
+    ``min_split`` is the number of different rows a node needs to be split. With
+    ``test`` the test mean squared error is recorded in ``info``.
     """
-    vec = assembler(features)
-    rf = RandomForestRegressor(featuresCol=VECTOR, labelCol=label, predictionCol=PRED, numTrees=num_trees,
-                               maxDepth=min(max_depth, MAX_DEPTH), minInstancesPerNode=max(1, math.ceil(min_split / 2)),
-                               featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed,
-                               **DEEP_TREE_OPTIONS)
-    ensure_checkpoint_dir(train.sparkSession)
-    model = rf.fit(forest_input(vec.transform(train.select(*features, label))))
-    importance = dict(zip(features, (float(v) for v in model.featureImportances.toArray())))
-    fitted = FittedModel(name, list(features), PipelineModel(stages=[vec, model]), importance,
-                         {"num_trees": num_trees, "max_depth": max_depth, "min_split": min_split})
+    fitted = fit_forest(train.select(*_keys(train), *map(quote, [*features, label])), features, label, name, num_trees, seed, max_depth, min_split)
     if test is not None:
         fitted.info["test_mse"] = squared_error(fitted.predict(test), label)
         LOG.info("%s test mean squared error: %.10g", name, fitted.info["test_mse"])
     return fitted
 
 
+def _keys(rows: DataFrame) -> list[str]:
+    """Columns that tell copies of a row apart, if there."""
+    return [c for c in ("id", "date", "copy_no") if c in rows.columns]
+
+
 def forest_input(rows: DataFrame) -> DataFrame:
     """Rows spread over partitions sized for tree growing (see
     ``FOREST_ROWS_PER_PARTITION``); counting them is one pass over the input."""
@@ -114,29 +98,27 @@ def contiguous_folds(ordered: DataFrame, k: int = 3, position: str = "position")
 
 def forest_grid_search(train_with_folds: DataFrame, features: list[str], label: str = "ret_next",
                        name: str = "RF_grid", trees=(100, 200, 300), depths=(None, 5, 10, 20),
-                       min_splits=(2, 5, 10), seed: int = SEED, parallelism: int = 8) -> FittedModel:
-    """Three-fold search by MSE over the grid with the given fold column,
-    then a refit of the best settings on all rows."""
-    vec = assembler(features)
-    rf = RandomForestRegressor(featuresCol=VECTOR, labelCol=label, predictionCol=PRED,
-                               featureSubsetStrategy="all", bootstrap=True, seed=seed, **DEEP_TREE_OPTIONS)
-    ensure_checkpoint_dir(train_with_folds.sparkSession)
-    grid = (ParamGridBuilder()
-            .addGrid(rf.numTrees, list(trees))
-            .addGrid(rf.maxDepth, [MAX_DEPTH if d is None else min(d, MAX_DEPTH) for d in depths])
-            .addGrid(rf.minInstancesPerNode, sorted({max(1, math.ceil(s / 2)) for s in min_splits}))
-            .build())
-    cv = CrossValidator(estimator=Pipeline(stages=[vec, rf]), estimatorParamMaps=grid,
-                        evaluator=RegressionEvaluator(labelCol=label, predictionCol=PRED, metricName="mse"),
-                        foldCol="fold", parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(forest_input(train_with_folds.select(*features, label, "fold")))
-    best = int(np.argmin(cv_model.avgMetrics))
-    chosen = {p.name: v for p, v in grid[best].items()}
-    model = cv_model.bestModel
-    forest = model.stages[-1]
-    importance = dict(zip(features, (float(v) for v in forest.featureImportances.toArray())))
-    info = {"best": chosen, "cv_mse": [float(m) for m in cv_model.avgMetrics]}
-    return FittedModel(name, list(features), model, importance, info)
+                       min_splits=(2, 5, 10), seed: int = SEED) -> Forest:
+    """Search by mean squared error over the ``fold`` column, then a refit of the
+    best settings (the first on a tie) on all rows.
+
+    One full forest per fold serves the whole grid, since smaller settings are
+    read off the same trees.
+    """
+    rows = train_with_folds.select(*_keys(train_with_folds), *map(quote, [*features, label]), "fold")
+    limits = [10**6 if d is None else d for d in depths]
+    folds = [r[0] for r in rows.select("fold").distinct().orderBy("fold").collect()]
+    errors = 0.0
+    for fold in folds:
+        forest = fit_forest(rows.where(F.col("fold") != fold), features, label, name, max(trees), seed,
+                            batch_trees=math.gcd(*trees, BATCH_TREES))
+        held = rows.where(F.col("fold") == fold)
+        errors = errors + grid_errors(forest, held, label, list(trees), limits, list(min_splits)) / held.count()
+    errors = errors / len(folds)
+    t, d, m = np.unravel_index(errors.argmin(), errors.shape)
+    fitted = random_forest(rows.drop("fold"), features, label, name, trees[t], depths[d], min_splits[m], seed)
+    fitted.info |= {"best": {"num_trees": trees[t], "max_depth": depths[d], "min_split": min_splits[m]}, "cv_mse": errors.tolist()}
+    return fitted
 
 
 # Boosting ---------------------------------------------------------------------
