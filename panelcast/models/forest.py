@@ -18,13 +18,13 @@ and the number of trees needs one fit per fold.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models.base import PRED, FittedModel, quote
@@ -34,7 +34,6 @@ NODE_ROWS = 20_000
 BATCH_TREES = 25
 BINS = 64
 _PASS_NODES = 1_000  # nodes whose histograms one pass sums
-_DEEPEST = 2**31 - 1
 
 # Chances that a Poisson draw with mean 1 is at most 0, 1, 2, ...
 _POISSON = np.cumsum([np.exp(-1.0) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040, 40320, 362880, 3628800)])
@@ -52,12 +51,14 @@ class Tree:
     left: np.ndarray
     value: np.ndarray
     rows: np.ndarray
+    gain: np.ndarray  # by how much the split lowers the squared error
 
-    FIELDS = {"feature": "smallint", "threshold": "float", "left": "int", "value": "double", "rows": "int"}
+    FIELDS = {"feature": "smallint", "threshold": "float", "left": "int", "value": "double", "rows": "int", "gain": "float"}
 
     @classmethod
     def stump(cls, rows: int) -> "Tree":
-        return cls(np.array([-1], np.int16), np.zeros(1, np.float32), np.zeros(1, np.int32), np.zeros(1), np.array([rows], np.int32))
+        return cls(np.array([-1], np.int16), np.zeros(1, np.float32), np.zeros(1, np.int32), np.zeros(1), np.array([rows], np.int32),
+                   np.zeros(1, np.float32))
 
     def extend(self, **more: np.ndarray) -> None:
         for name, values in more.items():
@@ -72,6 +73,19 @@ class Tree:
         at[rows] = self.left[node] + (x[rows, self.feature[node]] > self.threshold[node])
         return at, rows
 
+    def keep_best(self, most_leaves: int) -> None:
+        """Keep the splits that growth would make if it always split the leaf with the
+        largest gain and stopped at ``most_leaves``.
+
+        Such growth reaches a node only after every node above it, so nodes are taken
+        in the order of the smallest gain on the way to them."""
+        inner = np.flatnonzero(self.feature >= 0)
+        reach = np.full(len(self.feature), np.inf)
+        for node in inner:
+            reach[node] = min(reach[node], self.gain[node])
+            reach[self.left[node]: self.left[node] + 2] = reach[node]
+        self.feature[inner[np.lexsort((inner, -reach[inner]))[most_leaves - 1:]]] = -1
+
     def leaves(self, x: np.ndarray) -> np.ndarray:
         at, rows = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
         while len(rows):
@@ -79,25 +93,50 @@ class Tree:
         return at
 
 
-def draws(keys: np.ndarray, tree: int, seed: int) -> np.ndarray:
-    """How often each row is in the tree's bootstrap sample."""
-    x = keys.view(np.uint64) + np.uint64((seed * 1_000_003 + tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
+@dataclass(frozen=True)
+class Limits:
+    """Where trees stop growing. ``min_split`` and ``min_leaf`` count different rows."""
+
+    max_depth: int = 2**31 - 1
+    min_split: int = 2
+    min_leaf: int = 1
+    max_leaves: int | None = None
+
+
+def chances(keys: np.ndarray, number: int, seed: int) -> np.ndarray:
+    """A random number from 0 to 1 for each row, which only its key, ``number`` and ``seed`` decide."""
+    x = keys.view(np.uint64) + np.uint64((seed * 1_000_003 + number + 1) * 0x9E3779B97F4A7C15 % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_POISSON, ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53, "right")
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+
+
+def draws(keys: np.ndarray, tree: int, seed: int) -> np.ndarray:
+    """How often each row is in the tree's bootstrap sample."""
+    return np.searchsorted(_POISSON, chances(keys, tree, seed), "right")
+
+
+#: Gives the labels and weights that a tree is grown on, from a batch, its feature values and the tree's number.
+Target = Callable[[pa.RecordBatch, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
+
+def bootstrap(seed: int) -> Target:
+    return lambda batch, x, tree: (batch.column("y").to_numpy(), draws(batch.column("key").to_numpy(), tree, seed))
 
 
 # In tasks ---------------------------------------------------------------------
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+def matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, min_split: int) -> tuple[Tree, np.ndarray]:
+def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, limits: Limits = Limits(),
+         allowed: np.ndarray | None = None) -> tuple[Tree, np.ndarray]:
     """A tree on rows that one task holds, and how much each feature lowered the squared error.
 
     All nodes of a level are split at once. ``order`` holds, per feature, the rows
     sorted by node and value, so that running sums give every possible split.
+    ``allowed`` marks the features to use.
     """
     tree, gains = Tree.stump(len(y)), np.zeros(x.shape[1])
     tree.value[0] = np.average(y, weights=w)
@@ -107,7 +146,8 @@ def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, min_split:
     columns = np.ascontiguousarray(x.T)
     order, node = np.argsort(columns, axis=1, kind="stable"), np.zeros(len(y), dtype=np.int64)
     numbers, depth = np.array([0]), 0  # the level's nodes
-    while depth < max_depth and order.shape[1]:
+    reach, taken = np.array([np.inf]), np.zeros(0)  # the smallest gain above each of them, and of each split so far
+    while depth < limits.max_depth and order.shape[1]:
         starts = np.flatnonzero(np.diff(node[order[0]], prepend=-1))
         ends = np.append(starts[1:], order.shape[1]) - 1
         owner = np.repeat(np.arange(len(starts)), ends - starts + 1)
@@ -118,13 +158,24 @@ def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, min_split:
         values = np.take_along_axis(columns, order, axis=1)
         split = np.zeros(values.shape, dtype=bool)
         split[:, :-1] = (values[:, :-1] < values[:, 1:]) & (owner[:-1] == owner[1:])
+        if limits.min_leaf > 1:
+            at = np.arange(len(owner))
+            split &= (at - starts[owner] + 1 >= limits.min_leaf) & (ends[owner] - at >= limits.min_leaf)
+        if allowed is not None:
+            split[~allowed] = False
         right_w = np.where(split, all_w[owner] - left_w, 1.0)
         score = np.where(split, left_y**2 / left_w + (all_y[owner] - left_y) ** 2 / right_w, -np.inf)
         by_feature = np.maximum.reduceat(score, starts, axis=1)
         feature = by_feature.argmax(axis=0)
         best = by_feature[feature, np.arange(len(starts))]
         gain = best - all_y**2 / all_w
-        divided = (gain > least) & (ends - starts + 1 >= min_split)
+        divided = (gain > least) & (ends - starts + 1 >= limits.min_split)
+        reach = np.minimum(reach, gain)
+        if limits.max_leaves:  # splits that can no longer be among the best are left out
+            best_first = np.append(taken, reach[divided])
+            if len(best_first) >= limits.max_leaves:
+                divided &= reach >= np.partition(best_first, 1 - limits.max_leaves)[1 - limits.max_leaves]
+            taken = np.append(taken, reach[divided])
         hits = np.flatnonzero((score[feature[owner], np.arange(len(owner))] == best[owner]) & divided[owner])
         cut = hits[np.unique(owner[hits], return_index=True)[1]]
         feature = feature[divided]
@@ -136,6 +187,8 @@ def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, min_split:
         first = len(tree.feature) + 2 * np.arange(len(cut))
         parents = numbers[divided]
         tree.feature[parents], tree.threshold[parents], tree.left[parents] = feature, threshold, first
+        tree.gain[parents] = gain[divided]
+        reach = np.repeat(reach[divided], 2)
         place = np.full(len(starts), -1)
         place[divided] = np.arange(len(cut))
         place = place[owner]  # by position in the order of feature 0
@@ -144,7 +197,7 @@ def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, min_split:
         count = np.bincount(child, minlength=2 * len(cut))
         mean = np.bincount(child, (w * y)[rows], 2 * len(cut)) / np.maximum(np.bincount(child, w[rows], 2 * len(cut)), 1)
         more = np.zeros(2 * len(cut))
-        tree.extend(feature=more - 1, threshold=more, left=more, value=mean + base, rows=count)
+        tree.extend(feature=more - 1, threshold=more, left=more, value=mean + base, rows=count, gain=more)
 
         node[:] = -1
         node[rows] = child
@@ -155,20 +208,20 @@ def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int, min_split:
     return tree, gains
 
 
-def _histograms(tops: dict[int, Tree], wanted: dict[tuple[int, int], int], edges: list[np.ndarray], seed: int) -> Callable:
+def _histograms(tops: dict[int, Tree], wanted: dict[tuple[int, int], int], edges: list[np.ndarray], target: Target) -> Callable:
     """Per wanted node the rows, draws and label sums by feature and bin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((3, len(wanted), len(edges), BINS))
         for batch in batches:
-            x, y, keys = _matrix(batch), batch.column("y").to_numpy(), batch.column("key").to_numpy()
+            x = matrix(batch)
             cell = np.stack([np.searchsorted(e, x[:, f]) + f * BINS for f, e in enumerate(edges)], axis=1)
             for t, top in tops.items():
                 slot = np.full(len(top.feature), -1)
                 for (tree, node), s in wanted.items():
                     if tree == t:
                         slot[node] = s
-                at, w = slot[top.leaves(x)], draws(keys, t, seed)
+                at, (y, w) = slot[top.leaves(x)], target(batch, x, t)
                 some = (at >= 0) & (w > 0)
                 cells = (at[some, None] * len(edges) * BINS + cell[some]).ravel()
                 for k, v in enumerate((np.ones(some.sum()), w[some], (w * y)[some])):
@@ -180,12 +233,15 @@ def _histograms(tops: dict[int, Tree], wanted: dict[tuple[int, int], int], edges
     return run
 
 
-def _best_cut(edges: list[np.ndarray]) -> Callable:
+def _best_cut(edges: list[np.ndarray], limits: dict[int, Limits], allowed: dict[int, np.ndarray]) -> Callable:
     """The best split of one node from the histograms of all tasks."""
 
     def run(parts: pa.Table) -> pa.Table:
         n, w, s = (np.sum([np.array(v) for v in parts[c].to_pylist()], axis=0).reshape(len(edges), BINS).cumsum(axis=1) for c in "nws")
-        open_ = (n[:, :-1] > 0) & (n[:, :-1] < n[:, -1:]) & (np.arange(BINS - 1) < np.array([[len(e)] for e in edges]))
+        least = limits[tree := parts["tree"][0].as_py()].min_leaf
+        open_ = (n[:, :-1] >= least) & (n[:, -1:] - n[:, :-1] >= least) & (np.arange(BINS - 1) < np.array([[len(e)] for e in edges]))
+        if tree in allowed:
+            open_[~allowed[tree]] = False
         total_w, total_s = w[:, -1:], s[:, -1:]
         gain = np.where(open_, s[:, :-1] ** 2 / np.maximum(w[:, :-1], 1) + (total_s - s[:, :-1]) ** 2 / np.maximum(total_w - w[:, :-1], 1)
                         - total_s**2 / np.maximum(total_w, 1), -1.0)
@@ -205,15 +261,15 @@ _CUT = ("tree int, node int, feature int, gain double, threshold double, n_left
         "v_right double, value double")
 
 
-def _branches(tops: dict[int, Tree], ended: set[tuple[int, int]], seed: int) -> Callable:
+def _branches(tops: dict[int, Tree], ended: set[tuple[int, int]], target: Target) -> Callable:
     """The rows drawn for each tree, packed by the leaf of its top that they fall into,
     unless the tree has ended there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y, keys = _matrix(batch), batch.column("y").to_numpy(), batch.column("key").to_numpy()
+            x, keys = matrix(batch), batch.column("key").to_numpy()
             for t, top in tops.items():
-                at, w = top.leaves(x), draws(keys, t, seed)
+                at, (y, w) = top.leaves(x), target(batch, x, t)
                 out = []
                 for leaf in {*np.unique(at[w > 0]).tolist()} - {node for tree, node in ended if tree == t}:
                     rows = np.flatnonzero((at == leaf) & (w > 0))
@@ -226,13 +282,14 @@ def _branches(tops: dict[int, Tree], ended: set[tuple[int, int]], seed: int) ->
     return run
 
 
-def _grown(width: int, depths: dict[tuple[int, int], int], max_depth: int, min_split: int) -> Callable:
+def _grown(width: int, depths: dict[tuple[int, int], int], limits: dict[int, Limits], allowed: dict[int, np.ndarray]) -> Callable:
     def run(parts: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in parts[name]])
         keys, x, y, w = read("keys", np.int64), read("x", np.float32).reshape(-1, width), read("y", float), read("w", np.int64)
         order = np.lexsort((y, keys))
         place = parts["tree"][0].as_py(), parts["node"][0].as_py()
-        tree, gains = grow(x[order], y[order], w[order], max_depth - depths[place], min_split)
+        own = replace(limits[place[0]], max_depth=limits[place[0]].max_depth - depths[place])
+        tree, gains = grow(x[order], y[order], w[order], own, allowed.get(place[0]))
         fields = {name: pa.array([getattr(tree, name)]) for name in Tree.FIELDS}
         return pa.table({"tree": parts["tree"][:1], "node": parts["node"][:1], **fields, "gains": pa.array([gains])})
 
@@ -244,63 +301,75 @@ def _grown(width: int, depths: dict[tuple[int, int], int], max_depth: int, min_s
 _FIELDS = ", ".join(f"{name} array<{kind}>" for name, kind in Tree.FIELDS.items())
 
 
-def _tops(rows: DataFrame, trees: range, size: int, edges: list[np.ndarray], seed: int, node_rows: int, max_depth: int,
-          min_split: int) -> tuple[dict[int, Tree], dict[tuple[int, int], int], set[tuple[int, int]], np.ndarray]:
+def _tops(rows: DataFrame, trees: Sequence[int], size: int, edges: list[np.ndarray], target: Target, node_rows: int,
+          limits: dict[int, Limits], allowed: dict[int, np.ndarray]) -> tuple[dict[int, Tree], dict[tuple[int, int], int], set[tuple[int, int]]]:
     """Split nodes until none that can be split holds more than ``node_rows`` rows. Also
-    returns the depth of each node, the large nodes that stay leaves, and the gain per feature."""
-    tops, gains = {t: Tree.stump(size) for t in trees}, np.zeros((len(trees), len(edges)))
+    returns the depth of each node and the large nodes that stay leaves."""
+    tops = {t: Tree.stump(size) for t in trees}
     depths = {(t, 0): 0 for t in trees}
     left, ended = list(depths) if size > node_rows else [], set()
     while left:
         now, left = left[:_PASS_NODES], left[_PASS_NODES:]
         wanted = {place: i for i, place in enumerate(now)}
-        sums = rows.mapInArrow(_histograms(tops, wanted, edges, seed), "tree int, node int, n array<double>, w array<double>, s array<double>")
-        for cut in sums.groupBy("tree", "node").applyInArrow(_best_cut(edges), _CUT).collect():
+        sums = rows.mapInArrow(_histograms(tops, wanted, edges, target), "tree int, node int, n array<double>, w array<double>, s array<double>")
+        for cut in sums.groupBy("tree", "node").applyInArrow(_best_cut(edges, limits, allowed), _CUT).collect():
             top, depth = tops[cut.tree], depths[cut.tree, cut.node]
             top.value[cut.node], top.rows[cut.node] = cut.value, cut.n_left + cut.n_right
-            if cut.gain <= 0 or depth >= max_depth or top.rows[cut.node] < min_split:
+            if cut.gain <= 0 or depth >= limits[cut.tree].max_depth or top.rows[cut.node] < limits[cut.tree].min_split:
                 ended.add((cut.tree, cut.node))
                 continue
             child = len(top.feature)
-            top.feature[cut.node], top.threshold[cut.node], top.left[cut.node] = cut.feature, cut.threshold, child
-            top.extend(feature=[-1, -1], threshold=[0, 0], left=[0, 0], value=[cut.v_left, cut.v_right], rows=[cut.n_left, cut.n_right])
-            gains[cut.tree - trees.start, cut.feature] += cut.gain
+            top.feature[cut.node], top.threshold[cut.node], top.left[cut.node], top.gain[cut.node] = cut.feature, cut.threshold, child, cut.gain
+            top.extend(feature=[-1, -1], threshold=[0, 0], left=[0, 0], value=[cut.v_left, cut.v_right], rows=[cut.n_left, cut.n_right], gain=[0, 0])
             for node, n in ((child, cut.n_left), (child + 1, cut.n_right)):
                 depths[cut.tree, node] = depth + 1
                 if n > node_rows:
                     left.append((cut.tree, node))
-    return tops, depths, ended, gains
+    return tops, depths, ended
+
+
+def grow_trees(rows: DataFrame, width: int, trees: Sequence[int], size: int, edges: list[np.ndarray], target: Target,
+               node_rows: int, limits: dict[int, Limits], allowed: dict[int, np.ndarray]) -> tuple[dict[int, Tree], DataFrame]:
+    """Grow several trees together on ``rows(key, x, ...)``: their tops, and a table with
+    the branch below each leaf of a top. The number of Spark jobs depends on the depth
+    of the tops, not on the number of trees."""
+    tops, depths, ended = _tops(rows, trees, size, edges, target, node_rows, limits, allowed)
+    packed = rows.mapInArrow(_branches(tops, ended, target), "tree int, node int, keys binary, x binary, y binary, w binary")
+    tasks = min(10_000, sum((top.feature < 0).sum() for top in tops.values()))
+    return tops, packed.repartition(int(tasks), "tree", "node").groupBy("tree", "node").applyInArrow(
+        _grown(width, depths, limits, allowed), f"tree int, node int, {_FIELDS}, gains array<double>")
+
+
+def bin_edges(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """Up to ``BINS - 1`` cuts per feature that divide the rows evenly."""
+    steps = [i / BINS for i in range(1, BINS)]
+    cuts = F.array(*[F.percentile_approx(F.col("x")[i], steps, 10_000) for i in range(width)])
+    return [np.unique(np.array(c, dtype=np.float32)) for c in rows.agg(cuts).first()[0]]
+
+
+def keyed_rows(train: DataFrame, features: list[str], label: str, *more: str) -> DataFrame:
+    """Rows as trees are grown on them: ``key`` (a hash of the whole row), ``y``, ``x`` and ``more``."""
+    x = F.array(*[F.col(quote(f)).cast("float") for f in features])
+    key = F.xxhash64(*[F.col(quote(c)) for c in sorted(train.columns)])
+    return train.select(key.alias("key"), F.col(quote(label)).cast("double").alias("y"), x.alias("x"), *more)
 
 
 def grow_forest(train: DataFrame, features: list[str], label: str, path: str, num_trees: int, seed: int,
-                max_depth: int | None = None, min_split: int = 2, node_rows: int = NODE_ROWS,
-                batch_trees: int = BATCH_TREES) -> np.ndarray:
+                limits: Limits = Limits(), node_rows: int = NODE_ROWS, batch_trees: int = BATCH_TREES) -> np.ndarray:
     """Write the trees to ``path`` and return each feature's share of the error reduction,
     averaged over trees. The driver holds the tops of one batch of trees at a time."""
-    x = F.array(*[F.col(quote(f)).cast("float") for f in features])
-    key = F.xxhash64(*[F.col(quote(c)) for c in sorted(train.columns)])
-    rows = train.select(key.alias("key"), F.col(quote(label)).cast("double").alias("y"), x.alias("x"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keyed_rows(train, features, label).persist(StorageLevel.MEMORY_AND_DISK)
     size = rows.count()
     if not size:
         raise ValueError("a forest needs at least one training row")
-    edges = []
-    if size > node_rows:
-        steps = [i / BINS for i in range(1, BINS)]
-        cuts = F.array(*[F.percentile_approx(F.col("x")[i], steps, 10_000) for i in range(len(features))])
-        edges = [np.unique(np.array(c, dtype=np.float32)) for c in rows.agg(cuts).first()[0]]
-    shares, deepest = np.zeros(len(features)), _DEEPEST if max_depth is None else max_depth
+    edges = bin_edges(rows, len(features)) if size > node_rows else []
+    shares = np.zeros(len(features))
     for start in range(0, num_trees, batch_trees):
         trees = range(start, min(start + batch_trees, num_trees))
-        tops, depths, ended, gains = _tops(rows, trees, size, edges, seed, node_rows, deepest, min_split)
-        gains = gains if edges else np.zeros((len(trees), len(features)))
-        packed = rows.mapInArrow(_branches(tops, ended, seed), "tree int, node int, keys binary, x binary, y binary, w binary")
-        grown = packed.groupBy("tree", "node").applyInArrow(
-            _grown(len(features), depths, deepest, min_split), f"tree int, node int, {_FIELDS}, gains array<double>")
+        tops, grown = grow_trees(rows, len(features), trees, size, edges, bootstrap(seed), node_rows, dict.fromkeys(trees, limits), {})
         out = f"{path}/trees/batch={start}"
         grown.write.parquet(out)
-        top_rows = [(t, -1, *[getattr(top, name).tolist() for name in Tree.FIELDS], gains[t - start].tolist()) for t, top in tops.items()]
-        train.sparkSession.createDataFrame(top_rows, grown.schema).write.mode("append").parquet(out)
+        write_trees(train.sparkSession, tops, len(features), out)
         lowered = train.sparkSession.read.schema(grown.schema).parquet(out).select("tree", F.posexplode("gains").alias("f", "g"))
         each = np.zeros((len(trees), len(features)))
         for r in lowered.groupBy("tree", "f").agg(F.sum("g").alias("g")).collect():
@@ -310,32 +379,42 @@ def grow_forest(train: DataFrame, features: list[str], label: str, path: str, nu
     return shares / max(shares.sum(), 1e-300)
 
 
+def write_trees(spark: SparkSession, trees: dict[int, Tree], width: int, out: str) -> None:
+    """Append trees that the driver holds, with each feature's gain, to the batch in ``out``."""
+    gains = lambda t: np.bincount(np.maximum(t.feature, 0), np.where(t.feature >= 0, t.gain, 0), width).tolist()
+    rows = [(n, -1, *[getattr(t, name).tolist() for name in Tree.FIELDS], gains(t)) for n, t in trees.items()]
+    spark.createDataFrame(rows, f"tree int, node int, {_FIELDS}, gains array<double>").write.mode("append").parquet(out)
+
+
+def joined(tops: dict[int, Tree], branches: Iterable[Row]) -> list[Tree]:
+    """Whole trees, from their tops and the rows with their branches."""
+    for r in sorted(branches, key=lambda r: (r.tree, r.node)):
+        top, branch = tops[r.tree], tree_of(r)
+        branch.left += len(top.feature) - 1
+        for name in Tree.FIELDS:
+            getattr(top, name)[r.node] = getattr(branch, name)[0]
+        top.extend(**{name: getattr(branch, name)[1:] for name in Tree.FIELDS})
+    return [tops[t] for t in sorted(tops)]
+
+
+def tree_of(row: Row) -> Tree:
+    return Tree(*[np.array(row[name], getattr(Tree.stump(0), name).dtype) for name in Tree.FIELDS])
+
+
 def read_batches(spark: SparkSession, path: str, num_trees: int, batch_trees: int) -> Iterator[list[Tree]]:
     """The stored trees, a batch at a time, each top joined with its branches."""
     for start in range(0, num_trees, batch_trees):
-        tops, below = {}, []
-        for r in spark.read.parquet(f"{path}/trees/batch={start}").drop("gains").toLocalIterator():
-            tree = Tree(*[np.array(r[name], getattr(Tree.stump(0), name).dtype) for name in Tree.FIELDS])
-            if r.node < 0:
-                tops[r.tree] = tree
-            else:
-                below.append((r.tree, r.node, tree))
-        for t, node, branch in sorted(below, key=lambda b: b[:2]):
-            top = tops[t]
-            shift = len(top.feature) - 1
-            for name in Tree.FIELDS:
-                values = getattr(branch, name) + (shift if name == "left" else 0)
-                getattr(top, name)[node] = values[0]
-                top.extend(**{name: values[1:]})
-        yield [tops[t] for t in sorted(tops)]
+        rows = spark.read.parquet(f"{path}/trees/batch={start}").drop("gains").collect()
+        yield joined({r.tree: tree_of(r) for r in rows if r.node < 0}, [r for r in rows if r.node >= 0])
 
 
 @dataclass
 class Forest(FittedModel):
-    """A fitted forest; ``info["path"]`` is the folder with its trees."""
+    """A sum of trees: ``base`` plus ``scale`` times what each predicts, both in ``info``
+    beside ``path``, the folder with the trees. In a random forest that is their mean."""
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """``df`` with ``pred``, the mean over all trees. Each batch of trees is sent to the
+        """``df`` with ``pred``. Each batch of trees is sent to the
         tasks in turn and adds its part."""
         spark, info = df.sparkSession, self.info
         x = F.array(*[F.col(quote(f)).cast("float") for f in self.features])
@@ -345,12 +424,12 @@ class Forest(FittedModel):
 
             def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    x = _matrix(batch)
+                    x = matrix(batch)
                     total = batch.column("sum").to_numpy() + sum(t.value[t.leaves(x)] for t in sent.value)
                     yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("x"), pa.array(total)], names=["row", "x", "sum"])
 
             out = out.mapInArrow(run, out.schema)
-        return out.select("row.*", (F.col("sum") / info["num_trees"]).alias(PRED))
+        return out.select("row.*", (F.lit(info["base"]) + F.col("sum") * info["scale"]).alias(PRED))
 
     def save(self, path: str) -> None:
         """Copy trees and description to ``path``, replacing an earlier save there."""
@@ -371,8 +450,10 @@ def fit_forest(train: DataFrame, features: list[str], label: str, name: str, num
                max_depth: int | None = None, min_split: int = 2, node_rows: int = NODE_ROWS,
                batch_trees: int = BATCH_TREES) -> Forest:
     path = new_run_dir(train.sparkSession, "forest")
-    shares = grow_forest(train, features, label, path, num_trees, seed, max_depth, min_split, node_rows, batch_trees)
-    info = {"num_trees": num_trees, "max_depth": max_depth, "min_split": min_split, "batch_trees": batch_trees, "path": path}
+    limits = Limits(Limits.max_depth if max_depth is None else max_depth, min_split)
+    shares = grow_forest(train, features, label, path, num_trees, seed, limits, node_rows, batch_trees)
+    info = {"num_trees": num_trees, "max_depth": max_depth, "min_split": min_split, "batch_trees": batch_trees, "path": path,
+            "base": 0.0, "scale": 1 / num_trees}
     return Forest(name, list(features), None, dict(zip(features, shares.tolist())), info)
 
 
@@ -407,7 +488,7 @@ def grid_errors(forest: Forest, rows: DataFrame, label: str, trees: list[int], d
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                x = _matrix(batch)
+                x = matrix(batch)
                 sums = batch.column("sums").flatten().to_numpy().reshape(len(x), -1)
                 sums = sums + sum(cut_values(t, x, depths, min_splits) for t in sent.value).reshape(-1, len(x)).T
                 ends = pa.array(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32))

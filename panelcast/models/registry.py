@@ -22,8 +22,7 @@ XGB_GRID = [
 ]
 XGB_EARLY_STOP = trees.BoostingParams(rounds=10000, rate=0.01, max_depth=8, row_fraction=0.8,
                                       col_fraction=0.8, patience=100, seed=42)
-# At most 101 leaves grown leaf-wise are approximated by depth 6 (at most 64 leaves).
-LGB = trees.BoostingParams(rounds=111, rate=0.001, max_depth=6, min_rows_per_leaf=20, row_fraction=1.0,
+LGB = trees.BoostingParams(rounds=111, rate=0.001, max_depth=None, max_leaves=101, min_rows_per_leaf=20, row_fraction=1.0,
                            col_fraction=0.8, patience=10, seed=42)
 
 NAMES = ["OLS", "OLS3", "OLSH", "PLS", "Enet", "Lasso", "RF", "XGB", "LGB"]

@@ -1,54 +1,34 @@
-"""Random forests with their grid search, and gradient boosting on MLlib trees.
-
-Boosting: MLlib's ``GBTRegressor`` gives its first tree weight 1 and has no
-patience or per-tree column sampling, so the trees are fitted one by one as
-forests of one tree: start from the training label mean, fit each tree to
-the current residuals on a row sample with a per-tree column sample, add
-``rate * tree`` to the running prediction, and stop when the validation RMSE
-has not improved for ``patience`` rounds. Columns left out of a tree's sample
-are multiplied by zero (``ElementwiseProduct``), so the tree cannot split on
-them and predicts from the full vector unchanged. The fitted trees become one
-``GBTRegressionModel`` in which every tree weighs ``rate``.
-
-Residuals are cached. Every ten rounds they are computed anew from the input
-and the trees so far, which keeps the plans short and costs no storage; a lost
-executor's part is recomputed the same way. The validation error of these ten
-rounds is measured in one pass.
-Trees grow level by level with binned thresholds, so leaf-limited growth is
-approximated by a depth limit.
+"""Random forests with their grid search, and gradient boosting.
+
+Both grow their trees with :mod:`panelcast.models.forest`. A boosted model starts
+from the mean label; each tree is fitted to what is left of the label, on a sample
+of rows and features, and ``rate`` times its prediction is added. Every
+``BLOCK`` rounds the predictions so far are computed anew from the input and the trees,
+and kept in memory. A lost executor's part is recomputed the same way.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import re
-import uuid
-from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark import SparkContext, StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models.base import PRED, VECTOR, FittedModel, assembler, quote
-from panelcast.models.forest import BATCH_TREES, Forest, fit_forest, grid_errors
+from panelcast.models.base import PRED, quote
+from panelcast.models.forest import (BATCH_TREES, NODE_ROWS, Forest, Limits, Tree, bin_edges, chances, fit_forest, grid_errors,
+                                     grow_trees, joined, keyed_rows, matrix, write_trees)
+from panelcast.session import new_run_dir
 
 LOG = logging.getLogger("panelcast.models")
 
 SEED = 42
 BLOCK = 10
-# Every training partition ships one block of split statistics per pass, so the
-# rows are spread over few partitions. Their number and each row's place follow
-# from the data alone, since the row samples depend on both.
-FOREST_ROWS_PER_PARTITION = 10_000
-
 
 # Forest ---------------------------------------------------------------------
 
@@ -72,14 +52,6 @@ def _keys(rows: DataFrame) -> list[str]:
     return [c for c in ("id", "date", "copy_no") if c in rows.columns]
 
 
-def forest_input(rows: DataFrame) -> DataFrame:
-    """Rows spread over partitions sized for tree growing (see
-    ``FOREST_ROWS_PER_PARTITION``); counting them is one pass over the input."""
-    parts = max(2, math.ceil(rows.count() / FOREST_ROWS_PER_PARTITION))
-    key = F.xxhash64(*[F.col(quote(f.name)) for f in rows.schema.fields if f.name != VECTOR])
-    return rows.withColumn("_key", key).repartition(parts, "_key").sortWithinPartitions("_key").drop("_key")
-
-
 def squared_error(scored: DataFrame, label: str) -> float:
     row = scored.agg(F.avg((F.col(label) - F.col(PRED)) ** 2)).first()
     return float(row[0]) if row[0] is not None else float("nan")
@@ -125,87 +97,128 @@ def forest_grid_search(train_with_folds: DataFrame, features: list[str], label:
 
 @dataclass(frozen=True)
 class BoostingParams:
+    """With ``max_leaves`` a tree always splits the leaf with the largest gain."""
+
     rounds: int = 100
     rate: float = 0.01
-    max_depth: int = 3
+    max_depth: int | None = 3
+    max_leaves: int | None = None
     min_rows_per_leaf: int = 1
     row_fraction: float = 1.0
     col_fraction: float = 1.0
     patience: int | None = None
     seed: int = SEED
-    max_bins: int = 32
+
+    @property
+    def limits(self) -> Limits:
+        depth = Limits.max_depth if self.max_depth is None else self.max_depth
+        return Limits(depth, 2, self.min_rows_per_leaf, self.max_leaves)
 
 
 def _mask(p: int, fraction: float, rng: np.random.Generator) -> np.ndarray:
-    if fraction >= 1.0:
-        return np.ones(p)
-    k = max(1, int(round(fraction * p)))
-    keep = rng.choice(p, size=k, replace=False)
-    m = np.zeros(p)
-    m[keep] = 1.0
-    return m
-
-
-def ensemble(trees: list, rate: float, output: str) -> GBTRegressionModel:
-    """One model that predicts ``rate`` times the sum of the trees."""
-    gateway = SparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for i, tree in enumerate(trees):
-        members[i] = tree._java_obj
-        weights[i] = float(rate)
-    model = GBTRegressionModel(regression.GBTRegressionModel(f"GBTRegressionModel_{uuid.uuid4().hex[:12]}", members, weights))
-    return model.setFeaturesCol(VECTOR).setPredictionCol(output)
-
-
-class Booster:
-    """Gradient boosting for squared error on rows holding a ``features``
-    vector and ``label``, grown a block of trees at a time.
-
-    ``errors`` holds the validation RMSE after each tree, if there are
-    validation rows.
+    """The features a tree may use."""
+    keep = rng.choice(p, size=max(1, round(fraction * p)), replace=False)
+    return np.isin(np.arange(p), keep)
+
+
+def _added(batch: pa.RecordBatch, trees: list[list[Tree]], rates: list[float], x: np.ndarray) -> np.ndarray:
+    """What each model predicts so far, one column a model."""
+    sums = batch.column("sums").flatten().to_numpy().reshape(len(x), -1).copy()
+    for b, (own, rate) in enumerate(zip(trees, rates)):
+        for tree in own:
+            sums[:, b] += rate * tree.value[tree.leaves(x)]
+    return sums
+
+
+class Boosters:
+    """Gradient boosting for squared error of several models side by side.
+
+    Model ``i`` learns from the rows whose ``fold`` is not ``held[i]`` and is
+    measured on the others. Each round grows one tree for every model in the same
+    Spark jobs, so folds and settings add no jobs. ``errors`` holds each model's
+    root mean squared error after each tree.
     """
 
-    def __init__(self, train: DataFrame, label: str, params: BoostingParams, valid: DataFrame | None = None) -> None:
-        first = train.select(VECTOR).first()
-        if first is None:
+    def __init__(self, rows: DataFrame, features: list[str], label: str, settings: list[BoostingParams],
+                 held: list[int | None], node_rows: int = NODE_ROWS) -> None:
+        self.settings, self.held, self.width, self.node_rows = settings, held, len(features), node_rows
+        rows = rows.select(*_keys(rows), *map(quote, [*features, label]), "fold")
+        self.source = keyed_rows(rows, features, label, "fold").withColumn("sums", F.array_repeat(F.lit(0.0), len(settings)))
+        self.rows = self.source.persist(StorageLevel.MEMORY_AND_DISK)
+        means = [F.avg("y") if h is None else F.avg(F.when(F.col("fold") != h, F.col("y"))) for h in held]
+        self.size, *self.base = self.rows.agg(F.count("*"), *means).first()
+        if None in self.base:
             raise ValueError("boosting needs at least one training row")
-        self.params, self.width = params, len(first[0])
-        self.base = float(train.agg(F.avg(label)).first()[0])
-        self.trees, self.errors = [], []
-        self.rng = np.random.default_rng(params.seed)
-        rest = (F.col(label) - F.lit(self.base)).alias("label")
-        self.data = [d.select(VECTOR, rest) for d in (train, valid) if d is not None]
-        self.rest = [d.persist(StorageLevel.MEMORY_AND_DISK) for d in self.data]
-
-    def _less(self, rows: DataFrame, trees: list) -> DataFrame:
-        """``rows`` with what the trees predict taken off the label."""
-        if not trees:
-            return rows
-        return ensemble(trees, self.params.rate, "_t").transform(rows).select(VECTOR, (F.col("label") - F.col("_t")).alias("label"))
-
-    def grow(self) -> None:
-        """Add up to ``BLOCK`` trees, then measure them and update what is left to explain."""
-        p, block = self.params, []
-        for m in range(len(self.trees), min(len(self.trees) + BLOCK, p.rounds)):
-            mask = _mask(self.width, p.col_fraction, self.rng)
-            masked = ElementwiseProduct(scalingVec=Vectors.dense(mask.tolist()), inputCol=VECTOR, outputCol="_fm")
-            learner = RandomForestRegressor(featuresCol="_fm", labelCol="label", numTrees=1, bootstrap=False,
-                                            subsamplingRate=p.row_fraction, featureSubsetStrategy="all",
-                                            maxDepth=p.max_depth, minInstancesPerNode=p.min_rows_per_leaf,
-                                            maxBins=p.max_bins, seed=p.seed + m)
-            block += learner.fit(masked.transform(self._less(self.rest[0], block))).trees
-        if len(self.rest) > 1:
-            squares = ensemble(block, p.rate, "_t").evaluateEachIteration(self.rest[1], "squared")
-            self.errors += [math.sqrt(s) for s in squares]
-        self.trees += block
+        self.edges = bin_edges(self.rows, self.width) if self.size > node_rows else []
+        self.trees: list[list[Tree]] = [[] for _ in settings]
+        self.errors: list[list[float]] = [[] for _ in settings]
+        self.draws = [np.random.default_rng(s.seed) for s in settings]
+
+    def grow(self, going: list[int]) -> None:
+        """Add up to ``BLOCK`` trees to the models in ``going``, then measure them."""
+        settings, held, base = self.settings, self.held, self.base
+        rates = [s.rate for s in settings]
+        block: list[list[Tree]] = [[] for _ in settings]
+        for _ in range(BLOCK):
+            now = [b for b in going if len(self.trees[b]) + len(block[b]) < settings[b].rounds]
+            if not now:
+                break
+            done = {b: len(self.trees[b]) + len(block[b]) for b in now}
+
+            def target(batch: pa.RecordBatch, x: np.ndarray, b: int, block=block, done=done) -> tuple[np.ndarray, np.ndarray]:
+                so_far = batch.column("sums").flatten().to_numpy().reshape(len(x), -1)[:, b]
+                rest = batch.column("y").to_numpy() - base[b] - so_far
+                for tree in block[b]:
+                    rest = rest - rates[b] * tree.value[tree.leaves(x)]
+                use = np.ones(len(x), bool) if held[b] is None else batch.column("fold").to_numpy() != held[b]
+                if settings[b].row_fraction < 1:
+                    use &= chances(batch.column("key").to_numpy(), done[b], settings[b].seed) < settings[b].row_fraction
+                return rest, use.astype(np.int64)
+
+            allowed = {b: _mask(self.width, settings[b].col_fraction, self.draws[b]) for b in now}
+            tops, below = grow_trees(self.rows, self.width, now, self.size, self.edges, target, self.node_rows,
+                                     {b: settings[b].limits for b in now}, allowed)
+            for b, tree in zip(sorted(now), joined(tops, below.collect())):
+                if settings[b].max_leaves:
+                    tree.keep_best(settings[b].max_leaves)
+                block[b].append(tree)
+        self._measure(block, rates)
+        for own, new in zip(self.trees, block):
+            own += new
+        sent = self.source.sparkSession.sparkContext.broadcast(self.trees)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = _added(batch, sent.value, rates, matrix(batch))
+                ends = pa.array(np.arange(0, sums.size + 1, len(rates), dtype=np.int32))
+                yield batch.set_column(batch.schema.get_field_index("sums"), "sums", pa.ListArray.from_arrays(ends, pa.array(sums.ravel())))
+
         self.release()
-        self.rest = [self._less(d, self.trees).persist(StorageLevel.MEMORY_AND_DISK) for d in self.data]
+        self.rows = self.source.mapInArrow(add, self.source.schema).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _measure(self, block: list[list[Tree]], rates: list[float]) -> None:
+        held, base = self.held, self.base
+
+        def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, y, fold = matrix(batch), batch.column("y").to_numpy(), batch.column("fold").to_numpy()
+                sums = batch.column("sums").flatten().to_numpy().reshape(len(x), -1)
+                out = []
+                for b in range(len(held)):
+                    test = fold == held[b]
+                    rest = (y - base[b] - sums[:, b])[test]
+                    for i, tree in enumerate(block[b]):
+                        rest = rest - rates[b] * tree.value[tree.leaves(x[test])]
+                        out.append((b, i, float(rest @ rest), len(rest)))
+                if out:
+                    yield pa.RecordBatch.from_pylist([dict(zip(("b", "i", "s", "n"), r)) for r in out])
+
+        found = self.rows.mapInArrow(squares, "b long, i long, s double, n long").groupBy("b", "i").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+        for r in sorted(found.where("n > 0").collect()):
+            self.errors[r.b].append(math.sqrt(r.s / r.n))
 
     def release(self) -> None:
-        for rows in self.rest:
-            rows.unpersist()
+        self.rows.unpersist()
 
 
 def best_round(errors: list[float], patience: int | None) -> tuple[int, bool]:
@@ -220,33 +233,26 @@ def best_round(errors: list[float], patience: int | None) -> tuple[int, bool]:
     return best, False
 
 
-def split_counts(trees: list, p: int) -> np.ndarray:
-    """Internal nodes per feature index over all trees."""
-    counts = Counter()
-    for t in trees:
-        counts.update(int(i) for i in re.findall(r"If \(feature (\d+) ", t.toDebugString))
-    return np.array([counts.get(i, 0) for i in range(p)], dtype=float)
-
-
 def fit_boosting(train: DataFrame, features: list[str], params: BoostingParams, label: str = "ret_next",
-                 name: str = "GB", valid: DataFrame | None = None) -> FittedModel:
+                 name: str = "GB", valid: DataFrame | None = None, node_rows: int = NODE_ROWS) -> Forest:
     """Boosted trees; with ``valid`` and a patience, those up to the best validation round."""
-    vec = assembler(features)
-    rows = [vec.transform(forest_input(d.select(*features, label))) for d in (train, valid) if d is not None]
-    tr = rows[0].persist(StorageLevel.MEMORY_AND_DISK)
-    booster = Booster(tr, label, params, *rows[1:])
-    while len(booster.trees) < params.rounds and not best_round(booster.errors, params.patience)[1]:
-        booster.grow()
-    booster.release()
-    tr.unpersist()
-    early = valid is not None and params.patience is not None
-    trees = booster.trees[:best_round(booster.errors, params.patience)[0] + 1] if early else booster.trees
-    # The assembler, the trees as one model, and the training label mean on top.
-    total = SQLTransformer(statement=f"SELECT *, CAST({booster.base!r} AS DOUBLE) + _boost AS {PRED} FROM __THIS__")
-    pipeline = PipelineModel(stages=[vec, ensemble(trees, params.rate, "_boost"), total])
-    importance = dict(zip(features, split_counts(trees, len(features)).tolist()))
-    info = {"rounds": len(trees), "best_round": len(trees) - 1, "valid_rmse": booster.errors, "params": params.__dict__}
-    return FittedModel(name, list(features), pipeline, importance, info, drop_columns=(VECTOR, "_boost"))
+    use = [*_keys(train), *map(quote, [*features, label])]
+    rows = train.select(*use, F.lit(0).alias("fold"))
+    if valid is not None:
+        rows = rows.unionByName(valid.select(*use, F.lit(1).alias("fold")))
+    model = Boosters(rows, features, label, [params], [None if valid is None else 1], node_rows)
+    trees, errors = model.trees[0], model.errors[0]
+    while len(trees) < params.rounds and not best_round(errors, params.patience)[1]:
+        model.grow([0])
+    model.release()
+    if valid is not None and params.patience is not None:
+        trees = trees[:best_round(errors, params.patience)[0] + 1]
+    spark, path = train.sparkSession, new_run_dir(train.sparkSession, "boosting")
+    write_trees(spark, dict(enumerate(trees)), len(features), f"{path}/trees/batch=0")
+    counts = sum(np.bincount(t.feature[t.feature >= 0], minlength=len(features)) for t in trees)
+    info = {"rounds": len(trees), "best_round": len(trees) - 1, "valid_rmse": errors, "params": params.__dict__, "path": path,
+            "num_trees": len(trees), "batch_trees": len(trees), "base": model.base[0], "scale": params.rate}
+    return Forest(name, list(features), None, dict(zip(features, counts.astype(float).tolist())), info)
 
 
 def hashed_folds(df: DataFrame, k: int = 3, seed: int = SEED, keys=("id", "date", "copy_no")) -> DataFrame:
@@ -256,55 +262,37 @@ def hashed_folds(df: DataFrame, k: int = 3, seed: int = SEED, keys=("id", "date"
 
 
 def boosting_grid_search(train_with_folds: DataFrame, features: list[str], settings: list[BoostingParams],
-                         label: str = "ret_next", name: str = "XGB", k: int = 3, patience: int = 50,
-                         parallelism: int = 6) -> FittedModel:
+                         label: str = "ret_next", name: str = "XGB", k: int = 3, patience: int = 50) -> Forest:
     """Pick the setting with the lowest mean cross-validated RMSE at any round
     (the first on a tie; the mean curve stops ``patience`` rounds after its
     best), then refit it on all rows for its full round count."""
-    vec = assembler(features)
-    data = vec.transform(forest_input(train_with_folds.select(*features, label, "fold")))
-    data = data.select(VECTOR, label, "fold").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def booster(setting: BoostingParams, fold: int) -> Booster:
-        return Booster(data.where(F.col("fold") != fold), label, setting, data.where(F.col("fold") == fold))
-
-    def mean_errors(folds: list[Booster]) -> list[float]:
-        return np.mean([b.errors for b in folds], axis=0).tolist()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        each = list(pool.map(booster, *zip(*[(s, f) for s in settings for f in range(k)])))
-        runs = [each[i:i + k] for i in range(0, len(each), k)]
-        going = runs
-        while going:
-            list(pool.map(Booster.grow, [b for folds in going for b in folds]))
-            going = [folds for folds in going if len(folds[0].trees) < folds[0].params.rounds
-                     and not best_round(mean_errors(folds), patience)[1]]
-    for b in each:
-        b.release()
-    data.unpersist()
-    scores = [mean_errors(folds)[best_round(mean_errors(folds), patience)[0]] for folds in runs]
+    models = Boosters(train_with_folds, features, label, [s for s in settings for _ in range(k)], list(range(k)) * len(settings))
+
+    def mean_errors(i: int) -> list[float]:
+        return np.mean(models.errors[i * k: (i + 1) * k], axis=0).tolist()
+
+    going = list(range(len(settings)))
+    while going:
+        models.grow([i * k + fold for i in going for fold in range(k)])
+        going = [i for i in going if len(models.trees[i * k]) < settings[i].rounds and not best_round(mean_errors(i), patience)[1]]
+    models.release()
+    scores = [mean_errors(i)[best_round(mean_errors(i), patience)[0]] for i in range(len(settings))]
     chosen = int(np.argmin(scores))
-    final = replace(settings[chosen], patience=None)
-    fitted = fit_boosting(train_with_folds, features, final, label, name)
+    fitted = fit_boosting(train_with_folds, features, replace(settings[chosen], patience=None), label, name)
     fitted.info.update({"cv_rmse": [float(s) for s in scores], "chosen": chosen})
     return fitted
 
 
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """Node table of a saved boosting model: one row per node with its tree,
-    split feature, gain and row count."""
-    nodes = spark.read.parquet(f"{model_path}/pipeline/stages/*_GBTRegress*/data")
-    return nodes.select(F.col("treeID").alias("tree"), "nodeData.*").select(
-        "tree", "id", "leftChild", "rightChild", "gain", "rawCount", F.col("split.featureIndex").alias("feature_index"))
+    """The splits of a saved boosting model: one row per inner node."""
+    trees = spark.read.parquet(f"{model_path}/trees").select("tree", F.inline(F.arrays_zip("feature", "gain", "rows")))
+    return trees.where("feature >= 0").withColumnRenamed("feature", "feature_index")
 
 
 def node_importance(nodes: DataFrame, features: list[str], model: str, kind: str = "split") -> DataFrame:
-    """Per feature over internal nodes: the number of splits, or the total
-    squared-error reduction (``gain * rows``); 0 for unused features."""
-    internal = nodes.where(F.col("leftChild") >= 0)
-    value = F.count(F.lit(1)).cast("double") if kind == "split" else F.sum(F.col("gain") * F.col("rawCount"))
-    per = internal.groupBy("feature_index").agg(value.alias("v"))
-    spark = nodes.sparkSession
-    names = spark.createDataFrame(list(enumerate(features)), "feature_index int, feature string")
+    """Per feature the number of splits, or by how much they lower the squared error; 0 for unused features."""
+    value = F.count(F.lit(1)).cast("double") if kind == "split" else F.sum(F.col("gain").cast("double"))
+    per = nodes.groupBy("feature_index").agg(value.alias("v"))
+    names = nodes.sparkSession.createDataFrame(list(enumerate(features)), "feature_index int, feature string")
     return names.join(F.broadcast(per), "feature_index", "left").select(
         F.lit(model).alias("model"), "feature", F.coalesce("v", F.lit(0.0)).cast("double").alias("importance"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models.base import FittedModel
-from panelcast.models.forest import cut_values, draws, fit_forest, grid_errors, grow, read_batches
+from panelcast.models.forest import Limits, cut_values, draws, fit_forest, grid_errors, grow, read_batches
 from panelcast.models.trees import contiguous_folds, forest_grid_search
 
 FEATURES = ["a", "b.1", "c"]
@@ -46,7 +46,7 @@ def plain_prediction(x, y, w, row):
 
 def test_trees_equal_a_search_of_all_splits():
     x, y, w = sample(60)
-    tree, gains = grow(x, y, w, 10**6, 2)
+    tree, gains = grow(x, y, w)
     probe = np.concatenate([x, sample(40, seed=9)[0]])
     want = [plain_prediction(x, y, w, row) for row in probe]
     assert tree.value[tree.leaves(probe)] == pytest.approx(want)
@@ -55,21 +55,49 @@ def test_trees_equal_a_search_of_all_splits():
 
 
 def test_equal_rows_stay_in_one_leaf():
-    tree, gains = grow(np.ones((5, 2), np.float32), np.arange(5.0), np.ones(5, int), 10**6, 2)
+    tree, gains = grow(np.ones((5, 2), np.float32), np.arange(5.0), np.ones(5, int))
     assert tree.feature.tolist() == [-1] and tree.value[0] == 2 and gains.sum() == 0
 
 
 def test_cut_trees_equal_trees_grown_with_limits():
     x, y, w = sample()
-    tree, _ = grow(x, y, w, 10**6, 2)
+    tree, _ = grow(x, y, w)
     depths, splits = [0, 2, 5, 10**6], [2, 7, 50]
     cut = cut_values(tree, x, depths, splits)
     for i, d in enumerate(depths):
         for j, m in enumerate(splits):
-            own, _ = grow(x, y, w, d, m)
+            own, _ = grow(x, y, w, Limits(d, m))
             assert cut[i, j] == pytest.approx(own.value[own.leaves(x)])
 
 
+def plain_leaf_wise(x, y, least, most):
+    """Split the leaf with the largest gain until there are ``most``; the leaves' rows."""
+    def best(rows):
+        found = (1e-9, None, None)
+        for f in range(x.shape[1]):
+            for cut in np.unique(x[rows, f])[:-1]:
+                left, right = rows[x[rows, f] <= cut], rows[x[rows, f] > cut]
+                if min(len(left), len(right)) >= least:
+                    gain = y[left].sum() ** 2 / len(left) + y[right].sum() ** 2 / len(right) - y[rows].sum() ** 2 / len(rows)
+                    found = max(found, (gain, left, right), key=lambda g: g[0])
+        return found
+    leaves = [(best(np.arange(len(y))), np.arange(len(y)))]
+    while len(leaves) < most:
+        i = max(range(len(leaves)), key=lambda i: leaves[i][0][0])
+        (_, left, right), _ = leaves.pop(i)
+        leaves += [(best(left), left), (best(right), right)]
+    return {tuple(rows) for _, rows in leaves}
+
+
+def test_limited_leaves_go_where_the_gain_is():
+    x, y, _ = sample(300)
+    y = y + 30.0 * np.maximum(x[:, 0] - 1, 0) ** 2  # most of the error is in one corner
+    tree, _ = grow(x, y, np.ones(300, int), Limits(min_leaf=5, max_leaves=12))
+    tree.keep_best(12)
+    at = tree.leaves(x)
+    assert {tuple(np.flatnonzero(at == leaf)) for leaf in np.unique(at)} == plain_leaf_wise(x, y, 5, 12)
+
+
 def test_draws_are_poisson_and_differ_by_tree():
     keys = np.random.default_rng(0).integers(-2**63, 2**63 - 1, 100_000)
     one, two = draws(keys, 0, 42), draws(keys, 1, 42)

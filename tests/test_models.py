@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models import linear, pls, trees
 from panelcast.models.base import FittedModel
+from panelcast.models.forest import read_batches
 from panelcast.plans.common import prepared_panel
 from panelcast.plans.train import split_prepared
 
@@ -211,6 +212,22 @@ def test_boosting_grid_search_prefers_the_depth_that_fits(spark):
     assert m.info["rounds"] == 12
 
 
+def test_boosted_trees_grow_where_the_gain_is(spark):
+    df = _planted(spark).withColumn("ret_next", F.expr("ret_next + pow(greatest(f0, 1.2) * 3, 3)"))  # a steep corner
+    params = trees.BoostingParams(rounds=2, rate=0.5, max_depth=None, max_leaves=101, min_rows_per_leaf=20)
+    for node_rows in (500, 20_000):
+        m = trees.fit_boosting(df, ["f0", "f1", "f2", "f3"], params, node_rows=node_rows)
+        for tree in next(read_batches(spark, m.info["path"], 2, 2)):
+            x = np.array(df.select("f0", "f1", "f2", "f3").collect(), dtype=np.float32)
+            at, rows, depths = np.zeros(len(x), int), np.arange(len(x)), np.zeros(len(x), int)
+            while len(rows):
+                at, rows = tree.step(at, x, rows)
+                depths[rows] += 1
+            sizes = np.unique(at, return_counts=True)[1]
+            assert 64 < len(sizes) <= 101 and sizes.min() >= 20
+            assert depths.max() >= depths.min() + 4
+
+
 def test_best_round_waits_for_patience():
     assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 3) == (4, False)
     assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 2) == (1, True)
@@ -226,7 +243,7 @@ def test_split_counts_match_saved_trees(spark, tmp_path):
     nodes = trees.tree_nodes(spark, str(tmp_path / "gb"))
     split = {r.feature: r.importance for r in trees.node_importance(nodes, fs, "GB", "split").collect()}
     assert split == pytest.approx(m.importance)
-    assert sum(split.values()) == nodes.where("leftChild >= 0").count()
+    assert sum(split.values()) == nodes.count()
     gain = {r.feature: r.importance for r in trees.node_importance(nodes, fs, "GB", "gain").collect()}
     assert all(v >= 0 for v in gain.values())
     assert all(gain[f] == 0 for f in fs if split[f] == 0)

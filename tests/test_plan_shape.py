@@ -33,17 +33,15 @@ def test_cross_section_ranking_uses_a_global_sort(spark, root):
     assert "row_number" not in text
 
 
-def test_forest_rows_are_spread_by_count(spark):
-    from panelcast.models import trees
-
-    for n, want in [(500, 2), (25_000, 3), (1_000_000, 100)]:
-        rows = spark.range(n).withColumnRenamed("id", "x")
-        assert trees.forest_input(rows).rdd.getNumPartitions() == want
-
-
-def test_forest_rows_keep_their_place_when_the_input_is_dealt_anew(spark):
-    from panelcast.models import trees
-
-    rows = spark.range(25_000).withColumnRenamed("id", "x")
-    first, second = (trees.forest_input(rows.repartition(k)).rdd.glom().collect() for k in (2, 7))
-    assert first == second
+def test_folds_and_settings_add_no_jobs(spark):
+    from panelcast.models.trees import Boosters, BoostingParams
+
+    rows = spark.range(3000).selectExpr("id", "rand(1) AS x", "rand(2) AS ret_next", "int(id % 3) AS fold").cache()
+    jobs = []
+    for held in ([0], [0, 1, 2] * 2):
+        models = Boosters(rows, ["x"], "ret_next", [BoostingParams(rounds=2)] * len(held), held, node_rows=1000)
+        spark.sparkContext.setJobGroup(f"boosting-{len(held)}", "")
+        models.grow(list(range(len(held))))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{len(held)}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= 1.5 * jobs[0]
