@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from panelcast.functions.names import column
+
 # Replacement values of the cleaning steps: infinities become 0.001 and
 # missing values 0 before scaling; after scaling missing values become 0.0001.
 INF_FILL = 0.001
@@ -51,7 +53,7 @@ def fill_non_finite(c: Column, inf_value: float, missing_value: float) -> Column
 
 def nans_to_nulls(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     cols = set(double_columns(df) if columns is None else columns)
-    return df.select([nan_to_null(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return df.select([nan_to_null(column(c)).alias(c) if c in cols else column(c) for c in df.columns])
 
 
 def sanitize(df: DataFrame, columns: Iterable[str] | None = None,
@@ -59,7 +61,7 @@ def sanitize(df: DataFrame, columns: Iterable[str] | None = None,
     """Replace infinities and missing values in every double column (label included)."""
     cols = set(double_columns(df) if columns is None else columns)
     return df.select([
-        fill_non_finite(F.col(c), inf_value, missing_value).alias(c) if c in cols else F.col(c)
+        fill_non_finite(column(c), inf_value, missing_value).alias(c) if c in cols else column(c)
         for c in df.columns
     ])
 

@@ -17,6 +17,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.names import quoted as quote
+
 VECTOR = "features"
 PRED = "pred"
 
@@ -25,10 +27,6 @@ def assembler(features: list[str], output: str = VECTOR) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="error")
 
 
-def quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def linear_sql(intercept: float, coefficients: dict[str, float], output: str = PRED) -> SQLTransformer:
     """A transformer adding ``output = intercept + sum(coef * column)``."""
     terms = [f"CAST({float(intercept)!r} AS DOUBLE)"]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import is_bad, sanitize
+from panelcast.functions.names import column
 from panelcast.operators.ranking import row_number_by_sort
 from panelcast.session import broadcast_if_small, scalar
 
@@ -53,7 +54,7 @@ def macro_join(panel: DataFrame, macros: DataFrame) -> DataFrame:
         left = left.withColumnRenamed(c, f"{c}_x")
         right = right.withColumnRenamed(c, f"{c}_y")
     return left.join(broadcast_if_small(right), "date", "left").select(
-        left.columns + [c for c in right.columns if c != "date"]
+        [column(c) for c in left.columns + [c for c in right.columns if c != "date"]]
     )
 
 
@@ -114,7 +115,7 @@ def rebalance_train(train: DataFrame, t: int, tie_columns: Sequence[str] = (),
     if not rebalance:
         return df.drop("_n").withColumn("copy_no", F.lit(1))
     cols = repeats_columns("_n", t)
-    order = [F.col("date").asc()] + [F.col(c).asc_nulls_first() for c in tie_columns]
+    order = [F.col("date").asc()] + [column(c).asc_nulls_first() for c in tie_columns]
     df = (
         df.withColumn("_r", cols["r"]).withColumn("_kept", cols["kept"])
         .withColumn("_rn", F.row_number().over(by_id().orderBy(*order)))
@@ -132,7 +133,7 @@ def panel_order(train: DataFrame, name: str = "position") -> DataFrame:
     other values, which fixes contiguous folds reproducibly.
     """
     extra = [c for c in train.columns if c not in ("date", "id")]
-    order = [F.col("date").asc(), F.col("id").asc()] + [F.col(c).asc_nulls_first() for c in extra]
+    order = [F.col("date").asc(), F.col("id").asc()] + [column(c).asc_nulls_first() for c in extra]
     return row_number_by_sort(train, order, name=name).withColumn(name, F.col(name).cast("long"))
 
 
@@ -145,7 +146,7 @@ def scaling_stats(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[flo
     """Mean and population deviation of each feature over all rows (one job)."""
     aggs = []
     for i, c in enumerate(features):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+        aggs += [F.avg(column(c)).alias(f"m{i}"), F.stddev_pop(column(c)).alias(f"s{i}")]
     row = df.agg(*aggs).first()
     return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(features)}
 
@@ -166,25 +167,25 @@ def standardize(df: DataFrame, features: Sequence[str],
     out = []
     for c in df.columns:
         if c not in fs:
-            out.append(F.col(c))
+            out.append(column(c))
             continue
         mean, dev = stats[c]
         if mean is None or dev is None or dev == 0.0:
-            shift = F.col(c) - F.lit(0.0 if mean is None else mean)
-            same = F.abs(shift) <= 1e-12 * F.greatest(F.lit(1.0), F.abs(F.col(c)))
+            shift = column(c) - F.lit(0.0 if mean is None else mean)
+            same = F.abs(shift) <= 1e-12 * F.greatest(F.lit(1.0), F.abs(column(c)))
             expr = F.when(same, F.lit(0.0)).otherwise(shift)
         else:
-            expr = (F.col(c) - F.lit(mean)) / F.lit(dev)
+            expr = (column(c) - F.lit(mean)) / F.lit(dev)
         out.append(expr.alias(c))
     return df.select(out)
 
 
 def finite_counts(prepared: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per (split, column): how many values are null, NaN or infinite."""
-    aggs = [F.count_if(is_bad(F.col(c))).alias(f"b{i}") for i, c in enumerate(columns)]
+    aggs = [F.count_if(is_bad(column(c))).alias(f"b{i}") for i, c in enumerate(columns)]
     wide = prepared.groupBy("split").agg(*aggs)
-    stack = ", ".join(f"'{c}', b{i}" for i, c in enumerate(columns))
-    return wide.selectExpr("split", f"stack({len(columns)}, {stack}) AS (`column`, bad)")
+    cells = [F.struct(F.lit(c).alias("column"), F.col(f"b{i}").alias("bad")) for i, c in enumerate(columns)]
+    return wide.select("split", F.inline(F.array(*cells)))
 
 
 class NonFiniteValues(ValueError):
@@ -205,7 +206,7 @@ def design_matrix(prepared: DataFrame, features: Sequence[str], label: str = "re
     """Features in order as an array next to the label."""
     return prepared.select(
         "id", "date", "copy_no",
-        F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
+        F.array(*[column(c).cast("double") for c in features]).alias("features"),
         F.col(label).alias("label"),
     )
 

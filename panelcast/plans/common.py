@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from panelcast.functions.names import column
 from panelcast.plans.prepare import PanelConfig, PanelStages, panel_stages, write_prepared
 from panelcast.plans.stores import Stores
 from panelcast.session import new_run_dir
@@ -42,7 +42,7 @@ def prepared_panel(spark: SparkSession, data_dir: str,
     if key in _PREPARED:
         path, features = _PREPARED[key]
         try:
-            return spark.read.parquet(path).select(_columns(features, config)), features
+            return spark.read.parquet(path).select([column(c) for c in _columns(features, config)]), features
         except Exception:
             _PREPARED.pop(key, None)
     st = stages(spark, data_dir, config)
@@ -55,9 +55,13 @@ def prepared_panel(spark: SparkSession, data_dir: str,
 
 def _version(spark: SparkSession, path: str) -> tuple:
     """Changes when a table's files do: their number, sizes and newest change."""
-    files = spark.read.parquet(path).select("_metadata.*").select(
-        "file_path", "file_size", "file_modification_time").distinct()
-    return tuple(files.agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first())
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = []
+    for name in spark.read.parquet(path).inputFiles():
+        file = hadoop.Path(name)
+        status = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file)
+        files.append((status.getLen(), status.getModificationTime()))
+    return len(files), sum(size for size, _ in files), max((changed for _, changed in files), default=0)
 
 
 def _columns(features: list[str], config: PanelConfig) -> list[str]:

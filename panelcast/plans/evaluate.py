@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import forecasts as fc
@@ -14,6 +14,7 @@ from panelcast.operators.metrics import r2_oos
 from panelcast.plans.stores import Stores
 from panelcast.session import ensure_checkpoint_dir
 from panelcast.sources import stores as io
+from panelcast.sources.forecasts import read_delivery
 
 
 def aligned_forecasts(raw: DataFrame, id_map: DataFrame, panel: DataFrame,
@@ -85,3 +86,22 @@ def evaluate_forecasts(raw: DataFrame, id_map: DataFrame, panel: DataFrame, stor
         merged = merge_importances(stores, delivered_importance)
         score_importances(stores, merged)
     return metrics
+
+
+def evaluate_delivery(spark: SparkSession, root: str, model: str, id_map: DataFrame, panel: DataFrame, stores: Stores) -> DataFrame:
+    """Score, backtest and store one model's delivery under ``root``; its results in one row.
+
+    ``forecast_rows`` counts delivered rows, ``long_net_value`` and ``short_net_value`` are
+    the legs' last values, and ``top_feature`` has the largest absolute importance (the
+    first name on a tie).
+    """
+    forecasts, importances = read_delivery(spark, root, model)
+    score = evaluate_forecasts(forecasts, id_map, panel, stores, importances)
+    last = io.read_curves(spark, stores.curves).where(F.col("model") == model).groupBy("model").agg(
+        *[F.max_by(F.when(F.col("type") == leg, F.col("net_value")), F.when(F.col("type") == leg, F.col("date")))
+          .alias(f"{leg}_net_value") for leg in (pf.LONG, pf.SHORT)])
+    known = importances.where("importance IS NOT NULL AND NOT isnan(importance)")
+    top = known.agg(F.min(F.struct((-F.abs("importance")).alias("size"), "feature"))["feature"].alias("top_feature"))
+    rows = forecasts.groupBy("model").agg(F.count("*").alias("forecast_rows"))
+    return rows.join(score, "model", "left").join(last, "model", "left").join(top, how="left").select(
+        "model", "forecast_rows", "r2_oos", "long_net_value", "short_net_value", "top_feature")

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.models import linear
 from panelcast.models.base import FittedModel, predictions
-from panelcast.operators.metrics import r2_oos
+from panelcast.models.registry import NAMES, fit_named
+from panelcast.operators import portfolio as pf
+from panelcast.operators.metrics import r2_oos, rank_correlations, summarize_correlations
+from panelcast.operators.panel import end_date_filter, feature_names, next_return_label
+from panelcast.operators.ranking import rank_by_sort
 from panelcast.plans import jobs_forecasts, jobs_models
-from panelcast.plans.common import PanelConfig, prepared_panel, run_stores
+from panelcast.plans.common import PanelConfig, prepared_panel, raw_clean_panel, run_stores
 from panelcast.plans.evaluate import run_backtest
 from panelcast.plans.stores import Stores
-from panelcast.plans.train import split_prepared
+from panelcast.plans.train import all_models_evaluate, split_prepared
 from panelcast.session import ensure_checkpoint_dir
 from panelcast.sources import stores as io
 
@@ -87,3 +93,79 @@ def run_option_grid(spark: SparkSession, data_dir: str, split_dates=SPLIT_DATES,
     rows = spark.createDataFrame(out, "split_date string, epsilon double, per double, train_loss double, r2_oos double, "
                                       "long_net_value double, short_net_value double")
     return rows.withColumn("split_date", F.to_date("split_date"))
+
+
+YEARLY_SPLITS = ("2020-03-31", "2021-03-31", "2022-03-31")
+
+
+def walk_forward_evaluate(spark: SparkSession, data_dir: str, split_dates=YEARLY_SPLITS, names=("OLS", "OLS3"),
+                          threshold: int = pf.THRESHOLD) -> DataFrame:
+    """Least squares refitted at every split date on all months up to it, judged on the
+    following year only.
+
+    Scaling uses training rows alone, so a forecast depends on nothing that happened after
+    its own month. The years' forecasts form one portfolio per model, whose value
+    is given at the end of each year.
+    """
+    parts = []
+    for split_date in split_dates:
+        prepared, features = prepared_panel(spark, data_dir, PanelConfig(split_date=split_date, scale_on_train_only=True))
+        train, test = split_prepared(prepared)
+        cut = F.lit(split_date).cast("date")
+        year = test.where(F.col("date") <= F.add_months(cut, 12))
+        parts += [predictions(fit_named(name, train, test, features), year).withColumn("split_date", cut) for name in names]
+    ensure_checkpoint_dir(spark)
+    forecasts = reduce(DataFrame.unionByName, parts).checkpoint(eager=True)
+    error, total = F.sum((F.col("ret_next") - F.col("pred")) ** 2), F.sum(F.col("ret_next") ** 2)
+    years = forecasts.groupBy("model", "split_date").agg(
+        F.count("*").alias("test_rows"), (1 - F.try_divide(error, F.nullif(total, F.lit(0.0)))).alias("r2_oos"), F.max("date").alias("date"))
+    curves = run_backtest(forecasts, "ret_next", threshold=threshold, tie_break=("id",))
+    legs = curves.groupBy("model", "date").agg(
+        *[F.max(F.when(F.col("type") == leg, F.col("net_value"))).alias(f"{leg}_net_value") for leg in (pf.LONG, pf.SHORT)])
+    return years.join(legs, ["model", "date"], "left").select(
+        "model", "split_date", "test_rows", "r2_oos", "long_net_value", "short_net_value")
+
+
+def next_month_picks(spark: SparkSession, data_dir: str, end_date: str = PanelConfig.end_date, threshold: int = pf.THRESHOLD) -> DataFrame:
+    """The portfolio to hold after the newest month up to ``end_date``: every entity's
+    forecast by least squares on all earlier months, its rank and its weights."""
+    newest = end_date_filter(raw_clean_panel(spark, data_dir), end_date).agg(F.max("date")).first()[0]
+    if newest is None:
+        raise ValueError(f"the panel has no month up to {end_date}")
+    before = (newest - timedelta(days=1)).strftime("%Y-%m-%d")
+    prepared, features = prepared_panel(spark, data_dir, PanelConfig(end_date=end_date, split_date=before))
+    train, test = split_prepared(prepared)
+    forecasts = predictions(linear.ols(train, features), test)
+    weighted = pf.portfolio_weights(forecasts, threshold=threshold, tie_break=("id",))
+    return rank_by_sort(weighted, "pred", descending=True, tie_break=("id",), name="rank").select(
+        "id", "date", "pred", F.col("rank").cast("int").alias("rank"), "long_weight", "short_weight")
+
+
+def factor_rank_correlation(spark: SparkSession, data_dir: str, end_date: str = PanelConfig.end_date) -> DataFrame:
+    """How well each factor ranks entities by their next return: the monthly rank
+    correlations' number, mean and t statistic."""
+    panel = next_return_label(end_date_filter(raw_clean_panel(spark, data_dir), end_date))
+    return summarize_correlations(rank_correlations(panel, feature_names(panel.columns)), feature_names(panel.columns))
+
+
+def model_reload_scoring(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(NAMES)) -> DataFrame:
+    """Fit, store and save the named models, load each one again and compare its new
+    forecasts of all test rows with the stored ones. A model without a save fails the job."""
+    stores = run_stores(spark, "model_reload_scoring")
+    prepared, features = prepared_panel(spark, data_dir)
+    all_models_evaluate(prepared, features, stores, list(names))
+    return reload_differences(split_prepared(prepared)[1], stores, names)
+
+
+def reload_differences(test: DataFrame, stores: Stores, names: Sequence[str]) -> DataFrame:
+    """Per saved model the number of test rows, of forecasts that are missing, not finite or
+    over 1e-9 away from the stored ones, and the R2 of the new forecasts."""
+    spark = test.sparkSession
+    copies = Window.partitionBy("model", "id", "date").orderBy("ret_next", "pred")  # an entity's rows of one month
+    numbered = lambda rows, pred: rows.withColumn("copy", F.row_number().over(copies)).withColumnRenamed("pred", pred)
+    new = reduce(DataFrame.unionByName, [predictions(FittedModel.load(spark, stores.model_path(n)), test) for n in names])
+    old = io.read_predictions(spark, stores.predictions).select("model", "id", "date", "ret_next", "pred")
+    both = numbered(new, "pred").join(numbered(old, "stored").drop("ret_next"), ["model", "id", "date", "copy"], "left")
+    same = F.coalesce(F.abs(F.col("pred") - F.col("stored")) <= 1e-9, F.lit(False))
+    counts = both.groupBy("model").agg(F.count("*").alias("test_rows"), F.count_if(~same).alias("differing_rows"))
+    return counts.join(r2_oos(new, "ret_next"), "model").select("model", "test_rows", "differing_rows", "r2_oos")

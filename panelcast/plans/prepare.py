@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import sanitize, sanitize_scaled
+from panelcast.functions.names import column
 from panelcast.operators import panel as ops
 from panelcast.sources.macro import read_macro_series
 from panelcast.sources.panel import INDUSTRY, clean_panel
@@ -68,7 +69,8 @@ class PanelStages:
 
     @cached_property
     def macro_columns(self) -> list[str]:
-        return [c for c in self.macros.columns if c != "date"]
+        """The macro series' names after the join, which renames those the panel has too."""
+        return self.joined.columns[len(self.labelled.columns):]
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -113,7 +115,7 @@ class PanelStages:
         all columns kept except the industry code."""
         df = self.stacked.drop(INDUSTRY)
         front = KEYS + [c for c in df.columns if c not in KEYS]
-        return sanitize(df.select(front))
+        return sanitize(df.select([column(c) for c in front]))
 
     @cached_property
     def features(self) -> list[str]:
@@ -125,7 +127,7 @@ class PanelStages:
 
     @cached_property
     def selected(self) -> DataFrame:
-        return self.cleaned.select(KEYS + [self.config.target] + self.features)
+        return self.cleaned.select([column(c) for c in KEYS + [self.config.target] + self.features])
 
     @cached_property
     def scaling_stats(self) -> dict[str, tuple[float, float]]:
@@ -165,7 +167,7 @@ def write_prepared(stages: PanelStages, out_dir: str, check: bool = True) -> Dat
     """
     stages.prepared.write.mode("errorifexists").partitionBy("split").parquet(out_dir)
     spark = stages.prepared.sparkSession
-    back = spark.read.parquet(out_dir).select(stages.prepared.columns)
+    back = spark.read.parquet(out_dir).select([column(c) for c in stages.prepared.columns])
     if check:
         ops.finite_check(back, stages.features + [stages.config.target])
     return back

@@ -17,7 +17,7 @@ one Feather file, so exports run in parallel too.
 Usage::
 
     register(spark)
-    df = spark.read.format("columnar").schema(schema).load(path)
+    df = spark.read.format("columnar").schema(schema).option("ignore", ignore).load(path)
     df.write.format("feather").save(folder)   # folder must not hold files yet
 """
 
@@ -53,7 +53,8 @@ def _filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
-def _list_files(path: str) -> list[str]:
+def _list_files(path: str, ignore: str = "") -> list[str]:
+    """Files under ``path``, but for hidden ones and those whose names end in ``ignore``."""
     from pyarrow import fs
 
     filesystem, root = _filesystem(path)
@@ -66,7 +67,7 @@ def _list_files(path: str) -> list[str]:
     names = []
     for item in filesystem.get_file_info(selector):
         base = item.base_name
-        if item.type != fs.FileType.File or base.startswith((".", "_")):
+        if item.type != fs.FileType.File or base.startswith((".", "_")) or ignore and base.endswith(ignore):
             continue
         names.append(item.path)
     return sorted(names)
@@ -96,6 +97,7 @@ class ColumnarReader(DataSourceReader):
     def __init__(self, schema: StructType, options: dict):
         self.schema = schema
         self.path = options["path"]
+        self.ignore = options.get("ignore", "")
 
     def partitions(self):
         import pyarrow.ipc as ipc
@@ -103,7 +105,7 @@ class ColumnarReader(DataSourceReader):
 
         filesystem, _ = _filesystem(self.path)
         parts = []
-        for file_path in _list_files(self.path):
+        for file_path in _list_files(self.path, self.ignore):
             kind = _kind(filesystem, file_path)
             if kind == "ipc":
                 with filesystem.open_input_file(file_path) as f:
@@ -128,17 +130,17 @@ class ColumnarReader(DataSourceReader):
         filesystem, _ = _filesystem(partition.root)
         with filesystem.open_input_file(partition.file_path) as f:
             if partition.kind == "ipc":
-                reader = ipc.open_file(f)
-                if reader.num_record_batches == 0:
-                    table = reader.schema.empty_table()
-                else:
-                    table = pa.Table.from_batches([reader.get_batch(partition.index)])
+                schema = ipc.open_file(f).schema
+                wanted = ipc.IpcReadOptions(included_fields=[i for i, n in enumerate(schema.names) if n in names])
+                reader = ipc.open_file(f, options=wanted)
+                table = pa.Table.from_batches([reader.get_batch(partition.index)] if reader.num_record_batches else [], reader.schema)
             elif partition.kind == "parquet":
                 pf = pq.ParquetFile(f)
+                wanted = [n for n in pf.schema_arrow.names if n in names]
                 if pf.num_row_groups == 0:
                     table = pf.schema_arrow.empty_table()
                 else:
-                    table = pf.read_row_group(partition.index)
+                    table = pf.read_row_group(partition.index, columns=wanted)
             else:
                 table = feather.read_table(f)
         missing = [n for n in names if n not in table.column_names]
@@ -240,13 +242,14 @@ def register(spark: SparkSession) -> None:
     _REGISTERED.add(key)
 
 
-def read_columnar(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_columnar(spark: SparkSession, path: str, schema: StructType | str, ignore: str = "") -> DataFrame:
     """Read Feather/Arrow/Parquet files under ``path`` with a declared schema.
+    Only declared columns are read, and no files whose names end in ``ignore``.
 
     Every row is kept (repeats stay); NaN in double columns becomes null.
     """
     register(spark)
-    df = spark.read.format("columnar").schema(schema).load(path)
+    df = spark.read.format("columnar").schema(schema).option("ignore", ignore).load(path)
     return nans_to_nulls(df)
 
 

@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 
 from panelcast.functions.cleaning import nan_to_null
 from panelcast.functions.dates import to_calendar_date
+from panelcast.functions.names import quoted
 
 KEY = ["id", "date"]
 BASE_COLUMNS = ["ret_c2c", "size", "volume", "amount"]
@@ -49,11 +50,6 @@ PANEL_SCHEMA = StructType(
 )
 
 
-def quoted(name: str) -> str:
-    """``name`` as a column reference, dots and backticks included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 class SchemaMismatch(ValueError):
     pass
 

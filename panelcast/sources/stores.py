@@ -86,14 +86,6 @@ def curves_from_store(store: DataFrame) -> DataFrame:
                         F.col("net_value").cast("double").alias("net_value"))
 
 
-def upsert_curves(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The store after merging ``new``: every stored row of a model with new
-    curves is dropped, all new rows are added, other models stay as they are."""
-    new = new.select("model", "type", "date", "net_value")
-    kept = stored.join(new.select("model").distinct(), "model", "left_anti")
-    return kept.select(new.columns).unionByName(new)
-
-
 def write_curves(curves: DataFrame, path: str) -> None:
     """Replace the written models' curves in the store at ``path``."""
     replace_partitions(curves.select("model", "type", "date", "net_value"), path)
@@ -172,6 +164,10 @@ def write_predictions(preds: DataFrame, path: str) -> None:
     replace_partitions(preds.select("model", "id", "date", "ret_next", "pred"), path)
 
 
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def write_split_table(df: DataFrame, path: str) -> DataFrame:
     """Write partitioned by split and read back with the same columns."""
     df.write.mode("errorifexists").partitionBy("split").parquet(path)

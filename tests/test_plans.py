@@ -96,3 +96,15 @@ def test_train_only_scaling_centres_train_rows(spark, root):
     train = train_only_scaling(spark, f"{root}/sf0.001").where("split = 'train'")
     mean, deviation = train.agg(F.avg("bm_factor"), F.stddev_pop("bm_factor")).first()
     assert abs(mean) < 1e-9 and abs(deviation - 1) < 1e-9
+
+
+def test_factors_of_any_name_pass_through_preparation(spark, root, tmp_path):
+    panel = spark.read.parquet(f"{root}/sf0.001/factor_panel.parquet")
+    names = ["odd.dot_factor", "odd'quote_factor", "odd`tick_factor", "infl_factor"]
+    panel.select("*", *[(F.col("size") * (i + 2)).alias(n) for i, n in enumerate(names)]).write.parquet(f"{tmp_path}/factor_panel.parquet")
+    spark.read.parquet(f"{root}/sf0.001/macro_series.parquet").write.parquet(f"{tmp_path}/macro_series.parquet")
+    prepared, features = prepared_panel(spark, str(tmp_path))
+    assert {*names[:3], "infl_factor_x", "infl_factor_y"} <= set(features)
+    rows = prepared.toPandas()
+    for name in [*names[:3], "infl_factor_x"]:
+        assert rows[name].tolist() == pytest.approx(rows["size"].tolist(), abs=1e-6)

@@ -1,10 +1,16 @@
 """Runs that share a store, and runs with different options."""
 
+import numpy as np
 import pytest
 
+from panelcast.operators.panel import end_date_filter, next_return_label
 from panelcast.plans import jobs_forecasts, jobs_models, jobs_runs
+from panelcast.plans.common import raw_clean_panel
+from panelcast.plans.evaluate import evaluate_delivery
 from panelcast.plans.stores import Stores
 from panelcast.sources import stores as io
+from panelcast.sources.columnar import write_feather
+from panelcast.sources.forecasts import NoForecastSet, delivery_folder
 
 
 def test_a_repeated_run_only_adds_drawdowns(spark, root, tmp_path):
@@ -37,3 +43,75 @@ def test_options_change_only_what_they_should(spark, root):
         a, b = got[epsilon, 0.1], got[epsilon, 0.2]
         assert (a.train_loss, a.r2_oos) == (b.train_loss, b.r2_oos)
     assert got[2.0, 0.1].train_loss >= got[1.35, 0.1].train_loss - 1e-6
+
+
+def test_first_year_of_the_walk_equals_one_fit(spark, root):
+    data = f"{root}/sf0.01"
+    got = {(r.model, str(r.split_date)): r for r in jobs_runs.walk_forward_evaluate(spark, data, threshold=0).collect()}
+    assert len(got) == 6
+    for name, job in (("OLS", jobs_models.ols), ("OLS3", jobs_models.ols3)):
+        rows = job(spark, data).where("date <= '2021-03-31'").toPandas()
+        year = got[name, "2020-03-31"]
+        assert year.test_rows == len(rows)
+        assert year.r2_oos == pytest.approx(1 - ((rows.ret_next - rows.pred) ** 2).sum() / (rows.ret_next**2).sum(), abs=1e-9)
+        assert year.short_net_value != 1.0
+
+
+def test_next_month_picks_weigh_the_best_and_worst(spark, root):
+    rows = jobs_runs.next_month_picks(spark, f"{root}/sf0.01", threshold=0).toPandas().sort_values("pred")
+    assert rows.date.nunique() == 1 and str(rows.date.iloc[0]) == "2023-03-31"
+    assert (rows["rank"] == rows.pred.rank(ascending=False, method="min")).all()
+    k = len(rows) // 10
+    assert rows.long_weight.tolist() == pytest.approx([0] * (len(rows) - k) + [1 / k] * k)
+    assert rows.short_weight.tolist() == pytest.approx([-1 / k] * k + [0] * (len(rows) - k))
+
+
+def test_factor_correlations_equal_average_ranks(spark, root):
+    data = f"{root}/sf0.001"
+    panel = next_return_label(end_date_filter(raw_clean_panel(spark, data), "2023-03-31")).toPandas()
+    for r in jobs_runs.factor_rank_correlation(spark, data).collect():
+        months = []
+        for _, month in panel[[r.feature, "ret_next", "date"]].dropna().groupby("date"):
+            ranks = month[[r.feature, "ret_next"]].rank()
+            if (ranks.nunique() > 1).all():
+                months.append(ranks.corr().iloc[0, 1])
+        assert r.months == len(months)
+        assert r.mean_corr == pytest.approx(np.mean(months))
+        assert r.t_stat == pytest.approx(np.mean(months) / (np.std(months, ddof=1) / len(months) ** 0.5))
+
+
+def _deliver(spark, data, root, name, files):
+    """A made-up delivery of one model's forecasts and importances."""
+    rows = spark.read.parquet(f"{data}/ext_forecasts.parquet").where("model = 'attn_base'").drop("model")
+    write_feather(rows.repartition(files), f"{root}/{name}")
+    with open(f"{root}/{name}/importance.csv", "w") as f:
+        f.write("feature,attn_base\n b ,-2\na,1.5\nB,2\nc,\n")
+
+
+def test_delivery_does_not_depend_on_its_files(spark, root, tmp_path):
+    data = f"{root}/sf0.01"
+    id_map, panel = spark.read.parquet(f"{data}/id_map.parquet"), raw_clean_panel(spark, data)
+    want = jobs_forecasts.r2_oos(spark, data).where("model = 'attn_base'").first().r2_oos
+    for files in (1, 4):
+        (tmp_path / str(files)).mkdir()
+        _deliver(spark, data, tmp_path / str(files), "attn_base_2023", files)
+        stores = Stores(str(tmp_path / f"stores{files}"))
+        r = evaluate_delivery(spark, str(tmp_path / str(files)), "attn_base", id_map, panel, stores).first()
+        assert (r.model, r.top_feature) == ("attn_base", " b ") and r.r2_oos == pytest.approx(want)
+        assert r.forecast_rows == spark.read.parquet(f"{data}/ext_forecasts.parquet").where("model = 'attn_base'").count()
+        stored = jobs_runs.store_summary(spark, stores).first()
+        assert (stored.long_net_value, stored.drawdown_rows) == (pytest.approx(r.long_net_value), 2)
+
+
+def test_delivery_needs_one_folder(spark, tmp_path):
+    (tmp_path / "attn_a").mkdir()
+    (tmp_path / "attn_b").mkdir()
+    for model in ("attn", "other"):
+        with pytest.raises(NoForecastSet):
+            delivery_folder(spark, str(tmp_path), model)
+
+
+def test_reloaded_models_forecast_the_same(spark, root):
+    rows = jobs_runs.model_reload_scoring(spark, f"{root}/sf0.001", ["OLS3", "PLS", "LGB"]).collect()
+    assert {r.model for r in rows} == {"OLS3", "PLS", "LGB"}
+    assert all(r.differing_rows == 0 and r.test_rows == rows[0].test_rows > 0 and np.isfinite(r.r2_oos) for r in rows)
