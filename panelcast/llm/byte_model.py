@@ -37,7 +37,7 @@ DEPTH = 5
 PACK_BYTES = 24 << 20
 
 _EDGE = b"\xff"  # no text holds this byte; it stands before the first one and ends the text
-_CHUNK = 2 << 20
+_CHUNK = 1 << 20
 
 
 def _packed(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,7 @@ def _packed(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
 
 
 def _chunks(docs: pa.Table, most_texts: int) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts in runs of about 2 MB with the row where each run starts; A-Z in lower case."""
+    """The texts in runs of about 1 MB with the row where each run starts; A-Z in lower case."""
     start, texts, size = 0, [], 0
     for i, text in enumerate(docs["text"]):
         texts.append((text.as_py() or b"").lower())
@@ -87,6 +87,15 @@ def _strings(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return (before << 8 | np.frombuffer(data, np.uint8)[depth:])[inside[depth:]], sizes
 
 
+def _summed(strings: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The same counts with every string once."""
+    every = np.concatenate(strings)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    first = np.flatnonzero(np.diff(every, prepend=-1))
+    return [every[first]], [np.add.reduceat(np.concatenate(counts)[order], first)]
+
+
 def _counted(docs: pa.Table, depth: int) -> pa.Table:
     """Distinct strings and words of a pack, with their counts in its training texts."""
     held = docs["held_out"].to_numpy()
@@ -97,10 +106,11 @@ def _counted(docs: pa.Table, depth: int) -> pa.Table:
         found, times = np.unique(keys << 1 | np.repeat(train, sizes), return_counts=True)
         strings.append(found >> 1)
         counts.append(np.where(found & 1, times, 0))
+        if len(strings) == 5:
+            strings, counts = _summed(strings, counts)
         for text, learn in zip(texts, train):
             words.update(text.split() if learn else dict.fromkeys(text.split(), 0))
-    strings, at = np.unique(np.concatenate(strings), return_inverse=True)
-    times = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+    (strings,), (times,) = _summed(strings, counts)
     return pa.table({
         "string": pa.concat_arrays([pa.array(strings), pa.nulls(len(words), pa.int64())]),
         "word": pa.concat_arrays([pa.nulls(len(strings), pa.binary()), pa.array(words.keys(), pa.binary())]),
@@ -188,12 +198,14 @@ def _scored(depth: int, end_value: float, total: float) -> Callable:
 
     def run(pack: pa.Table, answers: pa.Table) -> pa.Table:
         docs = pa.ipc.open_stream(pack["docs"][0].as_buffer()).read_all()
-        asked = answers.filter(pc.is_valid(answers["word"]))
-        known = dict(zip(asked["word"].to_pylist(), asked["value"].to_pylist()))
+        known = {}
+        for part in answers.filter(pc.is_valid(answers["word"])).to_batches(50_000):
+            known.update(zip(part.column("word").to_pylist(), part.column("value").to_pylist()))
         asked = answers.filter(pc.is_valid(answers["string"]))
         strings, values = asked["string"].to_numpy(), asked["value"].to_numpy().astype(float)
         order = np.argsort(strings)
         strings, values = strings[order], values[order]
+        del asked, answers, order
         scores, tokens = [], []
         for _, texts in _chunks(docs, 1 << text_bits):
             keys, sizes = _strings(texts, depth)
