@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import ensure_checkpoint_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under the session's ``spark.checkpoint.dir``, which
@@ -20,9 +22,18 @@ def saved(df: DataFrame, name: str, **options: str | int) -> DataFrame:
 
     This cuts the lineage, so a lost executor costs a reread instead of a
     recomputation, and lets later steps read only the columns they use.
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer. Shuffle files are removed once the
+    table is complete, so they don't pile up over many steps.
     """
     spark = df.sparkSession
     path = shared_folder(spark, name)
-    df.write.options(**options).parquet(path)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

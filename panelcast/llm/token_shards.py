@@ -1,7 +1,8 @@
 """Token ids as binary shards, stored in the order of training.
 
-Documents are encoded, closed with an end mark and laid end to end; sequences
-are stretches of fixed length of that stream. A keyed Feistel permutation with
+Documents are encoded, closed with an end mark and laid end to end in the order
+of a hash, however the input is split; sequences are stretches of fixed length
+of that stream. A keyed Feistel permutation with
 cycle-walking maps each sequence to its slot in the training order, so the order
 is random, complete and known for any slot without a stored table. Shards hold
 consecutive slots at a fixed stride: reading is sequential, and slot ``s`` is
@@ -30,6 +31,7 @@ from panelcast.llm.words import mixed
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _MOST_CACHED = 400_000
+_SHARDS_PER_TASK = 64
 # Token ids outweigh the compressed texts they come from, so they are stored and shuffled tightly packed.
 _TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 6}
 
@@ -111,10 +113,11 @@ def _encode(ranks: bytes):
     return run
 
 
-def _cut(length: int, count: int, per_shard: int, key: int):
+def _cut(length: int, count: int, key: int):
     """Cut each document's tokens where sequences end and compress the pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # this process may have encoded texts before
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             start = (batch.column("before").to_numpy() + batch.column("start").to_numpy()).astype(np.int64)
@@ -128,7 +131,6 @@ def _cut(length: int, count: int, per_shard: int, key: int):
             slot = training_slots(sequence, count, key)
             yield pa.record_batch(
                 {
-                    "shard": pa.array(slot // per_shard),
                     "slot": pa.array(slot),
                     "position": pa.array(low - sequence * length),
                     "doc_id": batch.column("doc_id").take(pa.array(row)),
@@ -148,11 +150,12 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _write(folder: str, length: int):
+def _write(folder: str, length: int, per_shard: int):
     """Write the sorted pieces of whole shards; a repeated task writes the same
     bytes again and replaces the file in one step."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()
         system, root = pa.fs.FileSystem.from_uri(folder)
         current, sink, draft = None, None, ""
         unpack = zstandard.ZstdDecompressor().decompress
@@ -165,8 +168,8 @@ def _write(folder: str, length: int):
                 system.move(draft, f"{root}/{_shard_name(current)}")
 
         for batch in batches:
-            shards = batch.column("shard").to_numpy()
             slots, positions = batch.column("slot").to_numpy(), batch.column("position").to_numpy()
+            shards = slots // per_shard
             offsets, sizes = [], []
             for shard, slot, position, packed in zip(shards, slots, positions, batch.column("tokens")):
                 tokens = unpack(packed.as_buffer())
@@ -180,8 +183,9 @@ def _write(folder: str, length: int):
                 sink.write(tokens)
                 offsets.append(offset)
                 sizes.append(len(tokens) // 2)
-            kept = batch.select(["doc_id", "first_token", "slot", "position", "shard"])
-            yield pa.record_batch([*kept.columns, pa.array(offsets), pa.array(sizes)], [*kept.schema.names, "byte_offset", "n_tokens"])
+            kept = batch.select(["doc_id", "first_token", "slot", "position"])
+            found = [pa.array(v, pa.int64()) for v in (shards, offsets, sizes)]
+            yield pa.record_batch([*kept.columns, *found], [*kept.schema.names, "shard", "byte_offset", "n_tokens"])
         close()
 
     return run
@@ -201,27 +205,34 @@ def write_token_shards(
     Returns where every stretch of tokens is: ``doc_id``, ``first_token`` (in
     the document), ``slot``, ``position`` (in the slot), ``shard``,
     ``byte_offset`` and ``n_tokens``. Null and empty texts consist of their end
-    mark. Repeated rows are all written; other columns are ignored.
+    mark. Repeated rows are all written; other columns are ignored. The same
+    rows always give the same shards.
     """
     folder = _local(folder)
     with open(ranks_path, "rb") as file:
         ranks = file.read()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.xxhash64("doc_id", "text")
+    part = F.shiftright(F.shiftrightunsigned(place, 33) * parts, 31).cast("int")  # in the order of unsigned hashes
+    rows = rows.repartitionById(parts, part).sortWithinPartitions(F.shiftrightunsigned(place, 1), place, "doc_id")
     tokens = saved(rows.mapInArrow(_encode(ranks), "doc_id long, part long, start long, size long, tokens binary"), "tokens", **_TIGHT)
-    parts = tokens.groupBy("part").agg(F.sum("size").alias("size"))  # one row per task that encoded
+    sizes = tokens.groupBy("part").agg(F.sum("size").alias("size"))  # one row per task that encoded
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = saved(parts.select("part", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")), "token-parts")
-    count = max(1, -(-(parts.agg(F.sum("size")).first()[0] or 0) // length))
+    sizes = saved(sizes.select("part", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")), "token-parts")
+    count = max(1, -(-(sizes.agg(F.sum("size")).first()[0] or 0) // length))
     shards = -(-count // per_shard)
     system, root = pa.fs.FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
-    pieces = tokens.join(F.broadcast(parts.select("part", "before")), "part").mapInArrow(
-        _cut(length, count, per_shard, key),
-        "shard long, slot long, position long, doc_id long, first_token long, tokens binary",
+    pieces = tokens.join(F.broadcast(sizes.select("part", "before")), "part").mapInArrow(
+        _cut(length, count, key),
+        "slot long, position long, doc_id long, first_token long, tokens binary",
     )
-    placed = pieces.repartitionByRange(shards, "shard").sortWithinPartitions("slot", "position")
+    tasks = max(min(shards, parts), -(-shards // _SHARDS_PER_TASK))
+    task = F.expr(f"cast(slot div {per_shard} * {tasks} div {shards} as int)")
+    placed = pieces.repartitionById(tasks, task).sortWithinPartitions("slot", "position")
     schema = "doc_id long, first_token long, slot long, position long, shard long, byte_offset long, n_tokens long"
-    return saved(placed.mapInArrow(_write(folder, length), schema), "token-places")
+    return saved(placed.mapInArrow(_write(folder, length, per_shard), schema), "token-places")
 
 
 def read_slots(folder: str, first: int, count: int, length: int = 1024, per_shard: int = 4096) -> Iterator[np.ndarray]:

@@ -150,6 +150,8 @@ def test_tokens_round_trip(docs, none, tmp_path):
     for r in sorted(rows, key=lambda r: (r.doc_id, r.first_token)):
         found[r.doc_id] += stored[r.slot][r.position: r.position + r.n_tokens].tolist()
     assert found == {r.doc_id: coding.encode_ordinary(r.text or "") + [50256] for r in docs.collect()}
+    again = write_token_shards(docs.repartition(7, "text"), str(tmp_path / "again"), path, length=64, per_shard=10)
+    assert sorted(again.collect(), key=str) == sorted(rows, key=str)
     assert write_token_shards(none, str(tmp_path / "none"), path).count() == 0
 
 
