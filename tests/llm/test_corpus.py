@@ -129,13 +129,16 @@ def test_nearest_vectors_with_ties_and_bad_rows(spark):
     assert nearest_vectors(frame.limit(0)).count() == 0
 
 
-def test_nearest_vectors_are_found_across_many_cells(spark, monkeypatch):
+@pytest.mark.parametrize("spread", [0, 0.3, 1])
+def test_nearest_vectors_are_found_across_many_cells(spark, monkeypatch, spread):
     monkeypatch.setattr(nearest_vectors_module, "_CELL", 64)
-    x = np.random.default_rng(3).normal(size=(4000, 64))
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    monkeypatch.setattr(nearest_vectors_module, "_LONGEST", 32)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 64))
+    x *= rng.lognormal(0, spread, (4000, 1)) / np.linalg.norm(x, axis=1, keepdims=True)
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = {(r.query_id, r.vec_id) for r in nearest_vectors(frame).collect()}
-    true = {(q, int(i)) for q in range(0, 4000, 20) for i in np.argsort(-(x @ x[q]))[1:21]}
+    true = {(q, int(i)) for q in range(0, 4000, 20) for i in [i for i in np.argsort(-(x @ x[q])) if i != q][:20]}
     assert len(found & true) >= 0.9 * len(true)
 
 
