@@ -43,11 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """The documents that the source mix takes, once for every pass over them.
 
     A document that the mix cuts at its source's target stays whole, at most
-    one per source. Documents without words are never taken.
+    one per source. Documents without words are never taken; those without an
+    id all stay if the mix takes any of them.
     """
     schedule = mixed_sources(docs)[2]
-    passes = schedule.groupBy("doc_id").agg(F.max("pass_no").alias("_last"))
-    repeated = docs.join(passes, "doc_id").withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_last"))))
+    passes = schedule.groupBy(F.col("doc_id").alias("_taken")).agg(F.max("pass_no").alias("_last"))
+    repeated = docs.join(passes, F.col("doc_id").eqNullSafe(F.col("_taken"))).withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_last"))))
     return repeated.select(docs.columns)
 
 

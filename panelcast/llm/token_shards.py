@@ -33,7 +33,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _MOST_CACHED = 400_000
 _SHARDS_PER_TASK = 64
 # Token ids outweigh the compressed texts they come from, so they are stored and shuffled tightly packed.
-_TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 6}
+_TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9, "parquet.page.size": 8 << 20}
 
 
 class Encoder:

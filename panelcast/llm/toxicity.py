@@ -169,9 +169,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 1_000, nearest: int = 25
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, nearest: int = 25) -> ToxicityModel:
     """Learn from ``labels(doc_id, toxic)`` of ``docs(doc_id, text)``.
 
     Ids in the held-out fifth and null labels are left out. Beyond
@@ -206,8 +204,6 @@ def fit_toxicity(
             counted.where(a > m * p)
             .withColumn("surplus", 2 * (part(a, p) + part(m - a, 1 - p)))
             .where(F.col("surplus") > chance)
-            .orderBy(F.desc("surplus"), "term")
-            .limit(max_terms)
         )
         terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).view(np.uint64))
     idf, rows = np.ones(len(terms)), []

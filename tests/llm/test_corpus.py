@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcast.llm import chat_format
 from panelcast.llm import nearest_vectors as nearest_vectors_module
 from panelcast.llm.components import connected_components
@@ -22,7 +23,7 @@ from panelcast.llm.nearest_vectors import nearest_vectors
 from panelcast.llm.packing import pack_documents
 from panelcast.llm.repeated_passages import remove_passages, repeated_passages
 from panelcast.llm.token_shards import Encoder, read_slots, training_slots, write_token_shards
-from panelcast.llm.toxicity import score_toxicity
+from panelcast.llm.toxicity import ExampleIndex, score_toxicity
 from panelcast.llm.url_filter import filter_urls
 
 SCHEMA = "doc_id long, text string, source string, node string, size string"
@@ -170,6 +171,31 @@ def test_toxicity_on_held_out_documents(spark, root):
     assert right[0] > 0.97 and right[1] > 0.85
 
 
+def test_skipped_blocks_hold_no_nearer_example():
+    rng = np.random.default_rng(5)
+    idf = rng.uniform(1, 5, 40)
+    draw = lambda: np.sort(rng.choice(40, rng.integers(1, 8), replace=False))
+    examples = [(i, i % 2, t.tolist(), rng.integers(1, 9, len(t)).tolist()) for i, t in enumerate(draw() for _ in range(1500))]
+    index = ExampleIndex(idf, examples, 25)
+    full = np.zeros((1500, 40))
+    for i, _, terms, counts in examples:
+        full[i, terms] = index.weights(np.array(terms), np.array(counts))
+    for terms in (draw() for _ in range(100)):
+        counts = rng.integers(1, 9, len(terms))
+        cosine, place = index.search(terms, counts)
+        true = full[:, terms] @ index.weights(terms, counts)
+        assert np.allclose(cosine, np.sort(true[true > 0])[::-1][:25])
+        assert np.allclose(cosine, true[index.ids[place]])
+
+
+def test_source_mix_keeps_documents_without_an_id(spark):
+    rows = [(None if i % 4 == 0 else i, f"text number {i}", "ab"[i % 2]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert mixed.where("doc_id is null").select("text").distinct().count() == 10
+
+
 def test_toxicity_without_labels(spark, docs, none):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert score_toxicity(docs, labels).where("predicted = 0 and score between 0 and 1").count() == docs.count()
