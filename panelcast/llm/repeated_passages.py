@@ -139,7 +139,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages cut out of ``text`` and the original
-    positions of the cuts in ``removed``, an array of ``start, end``."""
+    positions of the cuts in ``removed``, an array of ``start, end``. An earlier
+    column of that name is replaced."""
     cuts = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     text, none = F.col("text"), F.lit(0).cast("long")
     step = lambda done, cut: F.struct(
@@ -148,7 +149,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
     rest = lambda done: F.concat(done["kept"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
     kept = F.aggregate("removed", F.struct(F.lit("").alias("kept"), none.alias("at")), step, rest)
-    return docs.join(cuts, "doc_id", "left").withColumn("text", F.when(F.col("removed").isNull(), text).otherwise(kept))
+    return docs.drop("removed").join(cuts, "doc_id", "left").withColumn("text", F.when(F.col("removed").isNull(), text).otherwise(kept))
 
 
 def repeated_passage_spans(spark: SparkSession, data_dir: str) -> DataFrame:

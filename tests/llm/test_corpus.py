@@ -226,7 +226,7 @@ def test_repeated_passages_are_cut_at_their_place(spark, none):
     found = repeated_passages(rows).collect()
     assert [(r.doc_id, r.first_doc_ids, r.words) for r in found] == [(2, [1], 60)]
     assert texts[2][found[0].start: found[0].end] == passage[:-1]
-    kept = {r.doc_id: r.text for r in remove_passages(rows, repeated_passages(rows)).collect()}
+    kept = {r.doc_id: r.text for r in remove_passages(rows.withColumn("removed", F.lit(1)), repeated_passages(rows)).collect()}
     assert kept == texts | {2: "Other täxt!\n.\nLast line."}
     assert repeated_passages(none).count() == 0
 
