@@ -67,3 +67,21 @@ def forecast_actual_join(mapped: DataFrame, panel: DataFrame, columns: list[str]
     left = mapped.withColumn("_jk", spread)
     cond = (left["_jk"] == right["_pid"]) & (left["date"] == right["_pdate"]) & left["id"].isNotNull()
     return left.join(right, cond, "left").select(*mapped.columns, *keep)
+
+
+def blend_forecasts(aligned: DataFrame, models: list[str], target: str, name: str = "blend") -> DataFrame:
+    """The rows that every model forecasts, and their blend as one more model.
+
+    ``aligned`` has one row per (model, stock, date). A pair (stock, date) counts
+    if all ``models`` have a finite forecast of it; the blend's is their plain
+    mean. Only a pair's few forecasts meet in one place.
+    """
+    if name in models:
+        raise ValueError(f"a delivered model is already named {name!r}")
+    finite = F.col("pred").isNotNull() & ~F.isnan("pred") & (F.abs("pred") < float("inf"))
+    pairs = aligned.where(finite).groupBy("stock", "date").agg(
+        F.min("id").alias("id"), F.min(target).alias(target), F.sort_array(F.collect_list(F.struct("model", "pred"))).alias("all"))
+    total = F.aggregate("all", F.lit(0.0), lambda done, one: done + one["pred"])
+    blend = F.struct(F.lit(name).alias("model"), (total / F.size("all")).alias("pred"))
+    rows = pairs.where(F.size("all") == len(models)).withColumn("one", F.explode(F.concat("all", F.array(blend))))
+    return rows.select("one.model", "stock", "id", "date", "one.pred", target)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.ranking import row_number_by_sort
+from panelcast.session import broadcast_if_small
 
 PER = 0.1
 THRESHOLD = 20
@@ -84,6 +85,37 @@ def max_drawdown(drawdowns: DataFrame) -> DataFrame:
     return drawdowns.groupBy("model", "type").agg(F.max("drawdown").alias("max_drawdown"))
 
 
+def performance(weighted: DataFrame, target: str) -> DataFrame:
+    """Return, risk and turnover of each leg and of both held together (``spread``).
+
+    ``weighted`` comes from :func:`portfolio_weights`. Turnover is the weight moved
+    since the model's previous date, summed over stocks and averaged over all dates
+    but the first. Each position is entered at its own date and taken back at the
+    next one, so one aggregation finds all changes.
+    """
+    held = weighted.select("model", "stock", "date", F.col(target).alias("y"),
+                           F.expr(f"stack(3, '{LONG}', long_weight, '{SHORT}', short_weight, 'spread', long_weight + short_weight) AS (type, weight)"))
+    monthly = held.groupBy("model", "type", "date").agg(F.coalesce(F.sum(F.col("weight") * F.col("y")), F.lit(0.0)).alias("ret"))
+    by_date = Window.partitionBy("model", "type").orderBy("date")
+    steps = monthly.select("model", "type", "date", F.lead("date").over(by_date).alias("next"), F.lag("date").over(by_date).isNull().alias("opens"))
+    moves = held.where("weight <> 0").join(broadcast_if_small(steps), ["model", "type", "date"]).select(
+        "model", "type", "stock", F.explode(F.array(
+            F.struct(F.when(~F.col("opens"), F.col("date")).alias("at"), F.col("weight").alias("change")),
+            F.struct(F.col("next").alias("at"), (-F.col("weight")).alias("change")))).alias("move"))
+    changes = moves.where("move.at IS NOT NULL").groupBy("model", "type", "stock", "move.at").agg(F.sum("move.change").alias("change"))
+    turned = changes.groupBy("model", "type").agg(F.sum(F.abs("change")).alias("turned"))
+    months, mean = F.col("months"), F.col("mean_return")
+    returns = monthly.groupBy("model", "type").agg(
+        F.count("*").alias("months"), F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("deviation"))
+    return (
+        returns.join(turned, ["model", "type"], "left")
+        .withColumn("sharpe", F.when(months > 1, F.try_divide(F.sqrt(F.lit(12.0)) * mean, F.nullif("deviation", F.lit(0.0)))))
+        .withColumn("turnover", F.when(months > 1, F.try_divide(F.coalesce("turned", F.lit(0.0)), months - 1)))
+        .withColumn("break_even_cost", F.try_divide(mean, F.nullif("turnover", F.lit(0.0))))
+        .select("model", "type", "months", "mean_return", "sharpe", "turnover", "break_even_cost")
+    )
+
+
 def backtest_curves(forecasts: DataFrame, target: str, per: float = PER, threshold: int = THRESHOLD,
                     tie_break: tuple[str, ...] = ("id", "stock")) -> DataFrame:
     """Forecast rows to ``(model, type, date, net_value)``."""

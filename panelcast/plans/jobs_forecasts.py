@@ -181,7 +181,7 @@ def net_value_report(spark: SparkSession, data_dir: str, split_date: str = "2020
 
 _CLEAN = CLEAN_PANEL_SQL
 
-FORECAST_STAGES_SQL = f"""WITH {_CLEAN},
+ALIGNED_STAGES_SQL = f"""WITH {_CLEAN},
 keyed AS (
   SELECT model, stock,
          make_date(CAST(trim(CAST(year AS VARCHAR)) AS INTEGER), CAST(trim(month) AS INTEGER),
@@ -190,11 +190,15 @@ keyed AS (
   FROM ext_forecasts WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL),
 mean AS (SELECT model, stock, date, avg(pred) AS pred FROM keyed GROUP BY model, stock, date),
 mapped AS (SELECT m.model, m.stock, i.id, m.date, m.pred FROM mean m LEFT JOIN id_map i ON i.source_id = m.stock),
-aligned AS (SELECT a.*, c.ret_c2c, c.size FROM mapped a LEFT JOIN clean c ON a.id = c.id AND a.date = c.date),
-ranked AS (
+aligned AS (SELECT a.*, c.ret_c2c, c.size FROM mapped a LEFT JOIN clean c ON a.id = c.id AND a.date = c.date)"""
+
+
+def portfolio_stages_sql(rows: str) -> str:
+    """Weights, legs, curves and drawdowns of the forecasts in ``rows``."""
+    return f"""ranked AS (
   SELECT *, count(*) OVER (PARTITION BY model, date) AS n,
          row_number() OVER (PARTITION BY model, date ORDER BY pred ASC NULLS LAST, id ASC NULLS LAST, stock) AS rn
-  FROM aligned),
+  FROM {rows}),
 weights AS (
   SELECT *,
          CASE WHEN floor(0.1 * n) > 20 THEN CASE WHEN rn > n - floor(0.1 * n) THEN 1.0 / floor(0.1 * n) ELSE 0.0 END
@@ -216,6 +220,9 @@ drawdowns AS (
   FROM curves WINDOW w AS (PARTITION BY model, type ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 """
 
+
+FORECAST_STAGES_SQL = f"{ALIGNED_STAGES_SQL},\n{portfolio_stages_sql('aligned')}"
+
 FORECAST_KEYS_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, date, pred FROM keyed"
 FORECAST_MEAN_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, date, pred FROM mean"
 ID_MAPPING_JOIN_SQL = FORECAST_STAGES_SQL + "SELECT model, stock, id, date, pred FROM mapped"
