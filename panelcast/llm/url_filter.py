@@ -46,10 +46,14 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def trigrams(text: Column) -> Column:
+    """All runs of three characters, found in one pass over the text."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), F.lit(1))
+
+
 def _features(urls: DataFrame) -> DataFrame:
     """Hashed counts of the trigrams of ``^host`` and ``path$``."""
-    whole = F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$"))
-    grams = F.transform(F.sequence(F.lit(1), F.length(whole) - 2), lambda i: F.substring(whole, i, F.lit(3)))
+    grams = trigrams(F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$")))
     return HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 14).transform(urls.withColumn("grams", grams))
 
 
@@ -71,7 +75,7 @@ def filter_urls(
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict`` and ``block_score``, the model's probability, null where a rule
     decides. ``labelled(url, label)`` trains the model; by default it is a
-    sample of about ``max_labelled`` URLs that the rules decide. Without both
+    sample of about ``max_labelled`` different URLs that the rules decide. Without both
     labels the other URLs are allowed. Null URLs have an empty host and path
     and are judged like any other. Repeated rows and other columns do no harm.
     """
@@ -82,10 +86,10 @@ def filter_urls(
     if labelled is not None:
         known = parts(labelled, F.col("label").cast("double").alias("label"))
     else:
-        decided = urls.where("rule is not null")
-        share = min(1.0, max_labelled / max(1, decided.count()))
-        known = decided.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < round(share * 1_000_000))
-        known = known.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label"))
+        decided, place = urls.where("rule is not null"), F.xxhash64("host", "path")
+        share = min(1.0, max_labelled / max(1, decided.agg(F.approx_count_distinct(place)).first()[0]))
+        known = decided.where(F.pmod(place, F.lit(1_000_000)) < round(share * 1_000_000))
+        known = known.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label")).distinct()
     model = train_url_model(known)
     out = ["page_id", "host", "path", "rule"]
     if model is None:
