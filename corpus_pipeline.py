@@ -18,11 +18,6 @@ from panelcast.llm.store import saved
 from panelcast.llm.toxicity import fit_toxicity
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` less the ids that ``verdicts(doc_id, kept)`` drops."""
-    return docs.join(verdicts.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -30,13 +25,33 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with identical text, the one with the smallest id."""
-    return _without(docs, exact_duplicates(docs))
+    """One document of each group with identical text, the one with the smallest id.
+
+    Another text under the same id stays. Of rows that repeat both, one stays.
+    """
+    texts = exact_duplicates(docs).groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_text"))
+    once = docs.join(texts.where("not kept or rows > 1"), same, "left_anti")
+    repeated = docs.join(texts.where("kept and rows > 1"), same, "left_semi")
+    return once.unionByName(repeated.withColumn("_text", digest).dropDuplicates(["doc_id", "_text"]).drop("_text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs))
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Rows that share an id, or have none, are compared as documents of their own.
+    """
+    shared = docs.groupBy(F.col("doc_id").alias("_shared")).count().where("count > 1 or _shared is null").drop("count")
+    if shared.isEmpty():
+        own = docs.withColumn("_own", F.col("doc_id"))
+    else:
+        below_zero = F.xxhash64("doc_id", "text").bitwiseOR(F.lit(-(2**63)))
+        marked = docs.join(shared.withColumn("_repeats", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_shared")), "left")
+        own = marked.withColumn("_own", F.when(F.col("_repeats"), below_zero).otherwise(F.col("doc_id")))
+    dropped = near_duplicates(own, id_col="_own").where("not kept").select(F.col("doc_id").alias("_own"))
+    return own.join(dropped, "_own", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
