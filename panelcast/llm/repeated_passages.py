@@ -1,7 +1,7 @@
 """Passages that repeat across documents, found wherever they start and end.
 
-A text is read as its lower-cased words without ASCII punctuation. A passage
-repeats if each of its windows of ``min_words`` words also stands earlier: in a
+A text is read as its lower-cased words between white space, whatever ASCII
+punctuation ends them. A passage repeats if each of its windows of ``min_words`` words also stands earlier: in a
 document with a smaller id, or further up in the same one. Windows with equal
 hashes are grouped over the whole corpus, and overlapping repeated windows are
 joined to passages, so their ends are exact to the word.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.store import saved
-from panelcast.llm.words import BARE, Words, slices
+from panelcast.llm.words import Words, slices
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +61,7 @@ def _representatives(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                text, _, least = _windows(Words(part.column("text"), BARE), size)
+                text, _, least = _windows(Words(part.column("text"), loose=True), size)
                 fresh = np.ones(len(text), bool)
                 fresh[1:] = (text[1:] != text[:-1]) | (least[1:] != least[:-1])
                 first = np.flatnonzero(fresh)
@@ -77,7 +77,7 @@ def _marked_windows(size: int, marks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = Words(part.column("text"), BARE)
+                words = Words(part.column("text"), loose=True)
                 text, first, least = _windows(words, size)
                 at = least & (8 * len(marks) - 1)
                 hit = np.flatnonzero(marks[at >> 3] >> (at & 7) & 1)
@@ -116,9 +116,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     windows = rows.mapInArrow(
         _marked_windows(min_words, _marks(twice, twice.count())), "doc_id long, word long, digest long, start long, end long"
     )
-    # Sorted in one shuffle, equal windows follow their first occurrence.
-    first = F.first(F.struct("doc_id", "word")).over(Window.partitionBy("digest").orderBy("doc_id", "word"))
-    later = windows.withColumn("first", first).select("doc_id", "word", "start", "end", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word"))
+    # A very common window is counted where it is found, and its rows are split over tasks by the join.
+    firsts = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(firsts, "digest").select(
+        "doc_id", "word", "start", "end", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word"))
     # A window that overlaps its own first occurrence would take words from it.
     later = later.where((F.col("doc_id") != F.col("first_doc")) | (F.col("word") >= F.col("first_word") + min_words)).drop("first_word")
     by_word = Window.partitionBy("doc_id").orderBy("word", "start")

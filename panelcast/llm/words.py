@@ -22,6 +22,9 @@ _ASCII_MARKS = [c for c in range(0x21, 0x7F) if not chr(c).isalnum()]
 
 _VALUE = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 _VALUE[ord("A"): ord("Z") + 1] = _VALUE[ord("a"): ord("z") + 1]
+#: The same values, but ASCII punctuation at the end of a word doesn't count.
+_LETTERS = _VALUE.copy()
+_LETTERS[_ASCII_MARKS] = 0
 
 
 def _in_word(separators: list[int]) -> np.ndarray:
@@ -83,10 +86,11 @@ class Words:
 
     ``hashes``, ``starts`` and ``ends`` (byte positions in ``data``) run over
     all texts; text ``i`` owns the words ``bounds[i]:bounds[i + 1]`` and the
-    bytes ``texts[i]:texts[i + 1]``. A null text counts as empty.
+    bytes ``texts[i]:texts[i + 1]``. A null text counts as empty. With
+    ``loose`` words are equal whatever ASCII punctuation ends them.
     """
 
-    def __init__(self, column: pa.Array, alphabet: np.ndarray = SPACED) -> None:
+    def __init__(self, column: pa.Array, alphabet: np.ndarray = SPACED, loose: bool = False) -> None:
         column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
@@ -103,7 +107,7 @@ class Words:
         self.starts = np.flatnonzero(begins)
         self.ends = np.flatnonzero(stops) + 1
         self.bounds = np.searchsorted(self.starts, self.texts)
-        self.hashes = run_hashes(_Lazy(data), self.starts, self.ends)
+        self.hashes = run_hashes(_Lazy(data, _LETTERS if loose else _VALUE), self.starts, self.ends)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``width`` words and each text's bounds in them.
@@ -129,14 +133,14 @@ class Words:
 class _Lazy:
     """Byte values looked up segment by segment, to hold few 8-byte copies."""
 
-    def __init__(self, data: np.ndarray) -> None:
-        self.data = data
+    def __init__(self, data: np.ndarray, values: np.ndarray) -> None:
+        self.data, self.values = data, values
 
     def __len__(self) -> int:
         return len(self.data)
 
     def __getitem__(self, part: slice) -> np.ndarray:
-        return _VALUE[self.data[part]]
+        return self.values[self.data[part]]
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

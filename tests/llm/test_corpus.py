@@ -24,7 +24,7 @@ from panelcast.llm.packing import pack_documents
 from panelcast.llm.repeated_passages import remove_passages, repeated_passages
 from panelcast.llm.token_shards import Encoder, read_slots, training_slots, write_token_shards
 from panelcast.llm.toxicity import ExampleIndex, score_toxicity
-from panelcast.llm.url_filter import filter_urls
+from panelcast.llm.url_filter import filter_urls, trigrams
 
 SCHEMA = "doc_id long, text string, source string, node string, size string"
 
@@ -225,12 +225,56 @@ def test_repeated_passages_are_cut_at_their_place(spark, none):
     rows = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], SCHEMA)
     found = repeated_passages(rows).collect()
     assert [(r.doc_id, r.first_doc_ids, r.words) for r in found] == [(2, [1], 60)]
-    assert texts[2][found[0].start: found[0].end] == passage[:-1]
+    assert texts[2][found[0].start: found[0].end] == passage
     kept = {r.doc_id: r.text for r in remove_passages(rows.withColumn("removed", F.lit(1)), repeated_passages(rows)).collect()}
-    assert kept == texts | {2: "Other täxt!\n.\nLast line."}
+    assert kept == texts | {2: "Other täxt!\n\nLast line."}
     assert repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_equal_all_windows(spark):
+    """Against a search through all windows of ten words in order, with few different words and many ties."""
+    rnd = random.Random(11)
+    parts = [[f"w{rnd.randrange(400)}{rnd.choice(['', ',', '!'])}" for _ in range(25)] + ["-"] for _ in range(6)]
+    texts = {}
+    for i in range(40):
+        words = []
+        for _ in range(rnd.randint(0, 4)):
+            part = rnd.choice(parts)
+            a = rnd.randrange(20)
+            words += [f"own{rnd.randrange(10**9)}" for _ in range(rnd.randint(1, 9))] + part[a: a + rnd.randint(3, 26)]
+        texts[i] = words
+    seen, want = {}, set()
+    for i, words in texts.items():
+        for at in range(len(words) - 9):
+            key = tuple(w.rstrip(",!-") for w in words[at: at + 10])
+            first = seen.setdefault(key, (i, at))
+            if first[0] != i or at >= first[1] + 10:
+                want |= {(i, at + k) for k in range(10)}
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = set()
+    for r in repeated_passages(rows, min_words=10).collect():
+        before = len("\n".join(texts[r.doc_id])[: r.start].split())
+        got |= {(r.doc_id, before + k) for k in range(r.words)}
+    assert got == want and len(want) > 100
+
+
+def test_url_trigrams_equal_slices(spark):
+    urls = ["", "ab", "abc", "a\nbc😀d", "x" * 90_000]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string").select("url", trigrams(F.col("url")).alias("grams"))
+    assert all(r.grams == [r.url[i: i + 3] for i in range(len(r.url) - 2)] for r in frame.collect())
+
+
+def test_copies_are_dropped_by_text_not_by_id(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "a b"), (2, "a b"), (2, "only here"), (3, long), (4, long + " more"), (4, "stays too"), (5, "x"), (5, "x"), (None, "no id"), (None, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted(
+        [(1, "a b"), (2, "only here"), (3, long), (4, long + " more"), (4, "stays too"), (5, "x"), (None, "no id")], key=str)
+    near = [r.text for r in corpus_pipeline.drop_near_copies(spark, exact, "").collect()]
+    assert len(near) == 6 and (long in near) != (long + " more" in near)
+
+
 def test_repeated_passages_need_no_whole_sentence(spark):
     rnd = random.Random(8)
     words = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
