@@ -118,7 +118,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     # A very common window is counted where it is found, and its rows are split over tasks by the join.
     firsts = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(firsts, "digest").select(
+    later = windows.join(saved(firsts.drop("n"), "first-windows"), "digest").select(
         "doc_id", "word", "start", "end", F.col("first.doc_id").alias("first_doc"), F.col("first.word").alias("first_word"))
     # A window that overlaps its own first occurrence would take words from it.
     later = later.where((F.col("doc_id") != F.col("first_doc")) | (F.col("word") >= F.col("first_word") + min_words)).drop("first_word")
