@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.models import forest as forests
 from panelcast.models.base import FittedModel
 from panelcast.models.forest import Limits, cut_values, draws, fit_forest, grid_errors, grow, read_batches
 from panelcast.models.trees import contiguous_folds, forest_grid_search
@@ -120,6 +121,23 @@ def test_forest_in_batches(spark, rows, tmp_path, node_rows):
     assert again.sort_values("id").pred.tolist() == pytest.approx(scored.sort_values("id").pred.tolist(), abs=1e-12)
 
 
+@pytest.fixture
+def held(monkeypatch):
+    """The number of nodes in each tree or branch that the driver builds."""
+    sizes, build = [], forests.tree_of
+    monkeypatch.setattr(forests, "tree_of", lambda row: sizes.append(len(row.feature)) or build(row))
+    return sizes
+
+
+def test_scoring_keeps_deep_trees_off_the_driver(spark, rows, held):
+    forest = fit_forest(rows, FEATURES, "ret_next", "RF", 4, 1, node_rows=100, batch_trees=2)
+    scored = forest.predict(rows.union(rows.limit(50))).toPandas()
+    assert len(scored) == 1550 and 0 < sum(held) < 4 * 200
+    trees = [t for batch in read_batches(spark, forest.info["path"], 4, 2) for t in batch]
+    x = scored[FEATURES].to_numpy(np.float32)
+    assert scored.pred.to_numpy() == pytest.approx(np.mean([t.value[t.leaves(x)] for t in trees], axis=0))
+
+
 def test_grid_reads_all_settings_off_one_forest(spark, rows):
     forest = fit_forest(rows, FEATURES, "ret_next", "RF", 6, 1, batch_trees=3)
     errors = grid_errors(forest, rows, "ret_next", [3, 6], [2, 10**6], [2, 20])
