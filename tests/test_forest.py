@@ -138,6 +138,19 @@ def test_scoring_keeps_deep_trees_off_the_driver(spark, rows, held):
     assert scored.pred.to_numpy() == pytest.approx(np.mean([t.value[t.leaves(x)] for t in trees], axis=0))
 
 
+def test_grid_keeps_deep_trees_off_the_driver(spark, rows, held):
+    forest = fit_forest(rows, FEATURES, "ret_next", "RF", 4, 1, node_rows=100, batch_trees=2)
+    depths, splits = [0, 3, 9, 10**6], [2, 30, 400]
+    errors = grid_errors(forest, rows, "ret_next", [2, 4], depths, splits)
+    assert 0 < sum(held) < 4 * 200
+    trees = [t for batch in read_batches(spark, forest.info["path"], 4, 2) for t in batch]
+    data = rows.toPandas()
+    x = data[FEATURES].to_numpy(np.float32)
+    for i, n in enumerate([2, 4]):
+        pred = np.mean([cut_values(t, x, depths, splits) for t in trees[:n]], axis=0)
+        assert errors[i] == pytest.approx(((pred - data.ret_next.to_numpy()) ** 2).sum(axis=2))
+
+
 def test_grid_reads_all_settings_off_one_forest(spark, rows):
     forest = fit_forest(rows, FEATURES, "ret_next", "RF", 6, 1, batch_trees=3)
     errors = grid_errors(forest, rows, "ret_next", [3, 6], [2, 10**6], [2, 20])
