@@ -33,6 +33,14 @@ def test_cross_section_ranking_uses_a_global_sort(spark, root):
     assert "row_number" not in text
 
 
+def test_rank_correlations_join_no_rows_by_value(spark):
+    from panelcast.operators.metrics import rank_correlations
+
+    panel = spark.range(300).selectExpr("date'2020-01-31' AS date", "rand(1) AS ret_next", "id % 7 AS a", "rand(2) AS `b.1`")
+    text = plan(rank_correlations(panel, ["a", "b.1"]))
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
 def test_folds_and_settings_add_no_jobs(spark):
     from panelcast.models.trees import Boosters, BoostingParams
 
