@@ -228,6 +228,17 @@ def test_boosted_trees_grow_where_the_gain_is(spark):
             assert depths.max() >= depths.min() + 4
 
 
+def test_boosting_spread_over_tasks_finds_the_same_trees(spark):
+    """Features with fewer than 256 values lose nothing when they are coded."""
+    block = "floor(id / 200)"
+    values = {"f0": "id % 200", "f1": "floor(id / 15)", "f2": f"(7 * id + {block}) % 200", "f3": f"(11 * id + 3 * {block}) % 200"}
+    df = _planted(spark).withColumns({f: F.expr(v).cast("double") for f, v in values.items()})
+    df = df.withColumn("ret_next", F.expr("ret_next / 10 + sin(f0 / 20) + f1 * f2 / 10000")).repartition(4).cache()
+    params = trees.BoostingParams(rounds=3, rate=0.5, max_depth=6, min_rows_per_leaf=20, col_fraction=0.75)
+    one, many = (trees.fit_boosting(df, list(values), params, node_rows=n).predict(df).orderBy("id").toPandas().pred for n in (20_000, 500))
+    assert many.to_numpy() == pytest.approx(one.to_numpy(), abs=1e-6)
+
+
 def test_best_round_waits_for_patience():
     assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 3) == (4, False)
     assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 2) == (1, True)
