@@ -121,6 +121,12 @@ def test_forest_in_batches(spark, rows, tmp_path, node_rows):
     assert again.sort_values("id").pred.tolist() == pytest.approx(scored.sort_values("id").pred.tolist(), abs=1e-12)
 
 
+def test_cuts_divide_rows_evenly(spark):
+    rows = spark.range(60_000, numPartitions=3).select(F.array((F.col("id") ** 2).cast("float"), F.lit(1.0).cast("float")).alias("x"))
+    cuts, single = forests.bin_edges(rows, 2, 256)
+    assert np.sqrt(cuts) == pytest.approx(np.arange(1, 256) / 256 * 60_000, abs=8) and single.tolist() == [1]
+
+
 @pytest.fixture
 def held(monkeypatch):
     """The number of nodes in each tree or branch that the driver builds."""

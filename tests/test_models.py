@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import linear, pls, trees
+from panelcast.models import boosters, linear, pls, trees
 from panelcast.models.base import FittedModel
-from panelcast.models.forest import read_batches
+from panelcast.models.forest import Limits, Tree, read_batches
 from panelcast.plans.common import prepared_panel
 from panelcast.plans.train import split_prepared
 
@@ -239,6 +239,19 @@ def test_boosting_spread_over_tasks_finds_the_same_trees(spark):
     assert many.to_numpy() == pytest.approx(one.to_numpy(), abs=1e-6)
 
 
+def test_a_branch_counts_few_rows_more_than_once(monkeypatch):
+    """Each split takes a few extreme rows off, so the largest node is about as large at every depth."""
+    n, counted, count = 20_000, [], np.bincount
+    codes = np.maximum(np.arange(n) // 20, n // 20 - 60) - (n // 20 - 60)
+    x, rest = np.stack([codes, np.zeros(n)]).astype(np.uint8), 1.2 ** codes
+    monkeypatch.setattr(np, "bincount", lambda v, *more, **named: counted.append(len(v)) or count(v, *more, **named))
+    grow = boosters._branch({0: Limits(min_leaf=20, max_leaves=50)}, {(0, 0): 0}, {0: np.array([True, True])})
+    tree = grow(((0, 0), [((0, 0), x, rest)]))
+    assert (tree.feature >= 0).sum() == 49 and sum(counted) < 10 * n
+    ends = count(Tree(*[tree[name] for name in Tree.FIELDS]).leaves(x.T))
+    assert ends[ends > 0].tolist() == tree.rows[tree.feature < 0].tolist()
+
+
 def test_best_round_waits_for_patience():
     assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 3) == (4, False)
     assert trees.best_round([3.0, 2.0, 2.0, 2.5, 1.0], 2) == (1, True)
