@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.store import saved
+from panelcast.llm.store import narrowed, saved
 from panelcast.llm.words import Words, slices
 
 _BLOCK_ROWS = 256
@@ -283,7 +283,9 @@ def near_duplicates(
         .select("digest", "copies", F.col("first.doc_id").alias("node"), F.col("first.sketch").alias("sketch")),
         "shingle-sets",
     )
+    sketches = narrowed(sketches, "documents", "doc_id", "n_shingles", "digest")
     families = saved(_families(classes, percent, sketch_size, least), "families")
+    classes = narrowed(classes, "shingle-classes", "digest", "copies", "node")
     members = families.select("node").union(families.select("pivot")).distinct()
     members = saved(members, "family-members")
     marks, bits = _marks(members, members.count())
@@ -300,15 +302,13 @@ def near_duplicates(
     links = stars.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.union(_leftover_links(stars, sets, percent, sketch_size, least)))
     components = (
-        classes.select("digest", "copies", "node")
-        .join(groups, "node", "left")
+        classes.join(groups, "node", "left")
         .where("copies > 1 or component is not null")
         .select("digest", F.coalesce("component", "node").alias("component"))
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component"))
     return (
-        sketches.select("doc_id", "n_shingles", "digest")
-        .join(components, "digest", "left")
+        sketches.join(components, "digest", "left")
         .select(
             "doc_id",
             "n_shingles",

@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ from panelcast.llm.repeated_passages import remove_passages, repeated_passages
 from panelcast.llm.token_shards import Encoder, read_slots, training_slots, write_token_shards
 from panelcast.llm.toxicity import ExampleIndex, score_toxicity
 from panelcast.llm.url_filter import filter_urls, trigrams
+from panelcast.session import ensure_checkpoint_dir
 
 SCHEMA = "doc_id long, text string, source string, node string, size string"
 
@@ -81,6 +83,14 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_leave_no_sketches_on_disk(spark, docs):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir()) if folder.exists() else set()
+    near_duplicates(docs, width=4).collect()
+    left = [spark.read.parquet(str(p)).columns for p in set(folder.iterdir()) - before]
+    assert left and not any("sketch" in columns for columns in left)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (5, 5), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(41)} | {(99, 99), (100, 99)}
