@@ -17,7 +17,7 @@ from panelcast.operators.metrics import r2_oos, rank_correlations, summarize_cor
 from panelcast.operators.panel import end_date_filter, feature_names, next_return_label
 from panelcast.operators.ranking import rank_by_sort
 from panelcast.plans import jobs_forecasts, jobs_models
-from panelcast.plans.common import PanelConfig, prepared_panel, raw_clean_panel, run_stores
+from panelcast.plans.common import PanelConfig, prepared_panel, prepared_panels, raw_clean_panel, run_stores
 from panelcast.plans.evaluate import run_backtest
 from panelcast.plans.stores import Stores
 from panelcast.plans.train import all_models_evaluate, split_prepared
@@ -77,8 +77,7 @@ def run_option_grid(spark: SparkSession, data_dir: str, split_dates=SPLIT_DATES,
     ensure_checkpoint_dir(spark)
     stores = run_stores(spark, "run_option_grid")
     out = []
-    for split_date in split_dates:
-        prepared, features = prepared_panel(spark, data_dir, PanelConfig(split_date=split_date))
+    for split_date, (prepared, features) in zip(split_dates, prepared_panels(spark, data_dir, PanelConfig(), split_dates)):
         train, test = split_prepared(prepared)
         for epsilon in epsilons:
             model = linear.huber_regression(train, features, epsilon=epsilon)
@@ -108,8 +107,8 @@ def walk_forward_evaluate(spark: SparkSession, data_dir: str, split_dates=YEARLY
     is given at the end of each year.
     """
     parts = []
-    for split_date in split_dates:
-        prepared, features = prepared_panel(spark, data_dir, PanelConfig(split_date=split_date, scale_on_train_only=True))
+    panels = prepared_panels(spark, data_dir, PanelConfig(scale_on_train_only=True), split_dates)
+    for split_date, (prepared, features) in zip(split_dates, panels):
         train, test = split_prepared(prepared)
         cut = F.lit(split_date).cast("date")
         year = test.where(F.col("date") <= F.add_months(cut, 12))

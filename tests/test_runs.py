@@ -1,11 +1,15 @@
 """Runs that share a store, and runs with different options."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.operators import panel as ops
 from panelcast.operators.panel import end_date_filter, next_return_label
 from panelcast.plans import jobs_forecasts, jobs_models, jobs_runs
-from panelcast.plans.common import raw_clean_panel
+from panelcast.plans.common import PanelConfig, prepared_panels, raw_clean_panel, stages
 from panelcast.plans.evaluate import evaluate_delivery
 from panelcast.plans.stores import Stores
 from panelcast.sources import stores as io
@@ -115,3 +119,14 @@ def test_reloaded_models_forecast_the_same(spark, root):
     rows = jobs_runs.model_reload_scoring(spark, f"{root}/sf0.001", ["OLS3", "PLS", "LGB"]).collect()
     assert {r.model for r in rows} == {"OLS3", "PLS", "LGB"}
     assert all(r.differing_rows == 0 and r.test_rows == rows[0].test_rows > 0 and np.isfinite(r.r2_oos) for r in rows)
+
+
+def test_panels_of_several_split_dates_share_the_labelled_panel(spark, root, monkeypatch):
+    data_dir, config, labelled = f"{root}/sf0.001", PanelConfig(end_date="2022-12-31"), []
+    monkeypatch.setattr(ops, "next_return_label", lambda *a, **b: labelled.append(1) or next_return_label(*a, **b))
+    panels = prepared_panels(spark, data_dir, config, jobs_runs.SPLIT_DATES)
+    assert len(labelled) == 1
+    for split_date, (panel, _) in zip(jobs_runs.SPLIT_DATES, panels):
+        alone = stages(spark, data_dir, replace(config, split_date=split_date)).prepared
+        totals = [F.count("*"), *[F.sum(F.col(c) * F.hash("id", "date", "split", "copy_no") / 1e9) for c, t in alone.dtypes if t == "double"]]
+        assert tuple(panel.agg(*totals).first()) == pytest.approx(tuple(alone.agg(*totals).first()), abs=1e-6)
